@@ -1,0 +1,185 @@
+"""Independent SQL statements of what the jobs compute, for checking them.
+
+Each constant is one DuckDB query over the raw tables registered as views
+under their own names (session_sources, conversions, session_costs,
+score_responses). They state the results plainly -- the many-to-many joins
+and per-journey windows as written in the definitions -- with none of the
+jobs' plan choices (salting, folding, in-place windows), so agreement is
+meaningful. The test suite runs them and compares the rows.
+"""
+
+from __future__ import annotations
+
+# Unicode white space (tabs included) and the separators U+001C..U+001F, as
+# stripped from journey text. RE2's \s alone covers ASCII only.
+_WS = r"[\s\x0b\x1c-\x1f\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+
+def _strip(x: str) -> str:
+    return f"regexp_replace({x}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _ts(d: str, t: str) -> str:
+    text = f"({d} || ' ' || {t})"
+    return (
+        f"CASE WHEN regexp_full_match({text}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}(:\\d{{2}}(\\.\\d+)?)?') "
+        f"THEN try_cast(regexp_replace({text}, '\\.\\d+$', '') AS TIMESTAMP) END"
+    )
+
+
+def _date(d: str) -> str:
+    return f"CASE WHEN regexp_full_match({d}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN try_cast({d} AS DATE) END"
+
+
+def _journeys_cte(conv_filter: str = "TRUE") -> str:
+    return f"""
+conv AS (
+  SELECT conv_id, user_id, revenue, {_ts('conv_date', 'conv_time')} AS cts
+  FROM conversions WHERE {conv_filter}
+),
+sess AS (
+  SELECT *, {_ts('event_date', 'event_time')} AS sts FROM session_sources
+),
+pairs AS (
+  SELECT {_strip('c.conv_id')} AS conversion_id,
+         {_strip('s.session_id')} AS session_id,
+         {_strip("s.event_date || ' ' || s.event_time")} AS timestamp,
+         {_strip('s.channel_name')} AS channel_label,
+         s.holder_engagement, s.closer_engagement, s.impression_interaction, c.revenue
+  FROM conv c JOIN sess s ON c.user_id = s.user_id AND s.sts <= c.cts
+),
+journeys AS (
+  SELECT conversion_id, session_id, timestamp, channel_label,
+         holder_engagement, closer_engagement, impression_interaction,
+         CASE WHEN row_number() OVER (
+           PARTITION BY conversion_id
+           ORDER BY timestamp DESC, session_id DESC, holder_engagement DESC, closer_engagement DESC
+         ) = 1 THEN 1 ELSE 0 END AS conversion,
+         revenue
+  FROM pairs
+)"""
+
+
+_JOURNEY_SELECT = """
+SELECT conversion_id, session_id, timestamp, channel_label, holder_engagement,
+       closer_engagement, impression_interaction, conversion, revenue
+FROM journeys"""
+
+
+def _range(lo: str | None, hi: str | None) -> str:
+    d = _date("conv_date")
+    parts = []
+    if lo:
+        parts.append(f"{d} >= DATE '{lo}'")
+    if hi:
+        parts.append(f"{d} <= DATE '{hi}'")
+    return " AND ".join(parts) or "TRUE"
+
+
+CUSTOMER_JOURNEYS_SQL = "WITH" + _journeys_cte() + _JOURNEY_SELECT
+JOURNEYS_BETWEEN_SQL = "WITH" + _journeys_cte(_range("2026-03-01", "2026-03-14")) + _JOURNEY_SELECT
+JOURNEYS_FROM_SQL = "WITH" + _journeys_cte(_range("2026-04-01", None)) + _JOURNEY_SELECT
+JOURNEYS_UNTIL_SQL = "WITH" + _journeys_cte(_range(None, "2026-02-15")) + _JOURNEY_SELECT
+
+
+def _native_cte(max_sessions: int | None) -> str:
+    limit = f"WHERE n <= {max_sessions}" if max_sessions is not None else ""
+    order = "timestamp, session_id, holder_engagement, closer_engagement, conversion"
+    return f""",
+scored AS (
+  SELECT j.*,
+         count(*) OVER (PARTITION BY conversion_id) AS n,
+         sum(CASE WHEN holder_engagement = 1 THEN 1 ELSE 0 END) OVER (PARTITION BY conversion_id) AS nh,
+         sum(CASE WHEN closer_engagement = 1 THEN 1 ELSE 0 END) OVER (PARTITION BY conversion_id) AS nc,
+         row_number() OVER (PARTITION BY conversion_id ORDER BY {order}) AS pos
+  FROM journeys j
+),
+terms AS (
+  SELECT *, greatest(nh, 1) AS hh, greatest(nc, 1) AS cc FROM scored {limit}
+),
+nums AS (
+  SELECT *,
+         (CASE WHEN pos = 1 THEN 1 ELSE 0 END) * hh * cc
+         + (CASE WHEN holder_engagement = 1 THEN 1 ELSE 0 END) * cc
+         + (CASE WHEN nc > 0 THEN (CASE WHEN closer_engagement = 1 THEN 1 ELSE 0 END)
+                 ELSE conversion END) * hh AS num,
+         (CASE WHEN nh > 0 THEN 3 ELSE 2 END) * hh * cc AS den
+  FROM terms
+),
+cums AS (
+  SELECT *, sum(num) OVER (PARTITION BY conversion_id ORDER BY {order}
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum
+  FROM nums
+),
+credit AS (
+  SELECT conversion_id AS conv_id, session_id,
+         CAST((10000 * cum) // den - (10000 * (cum - num)) // den AS DOUBLE) / 10000 AS ihc
+  FROM cums
+)"""
+
+
+NATIVE_ATTRIBUTION_SQL = (
+    "WITH" + _journeys_cte() + _native_cte(200) + "\nSELECT conv_id, session_id, ihc FROM credit"
+)
+NATIVE_ATTRIBUTION_UNLIMITED_SQL = (
+    "WITH" + _journeys_cte() + _native_cte(None) + "\nSELECT conv_id, session_id, ihc FROM credit"
+)
+
+
+def _report_select(cost: str) -> str:
+    return f"""
+SELECT ss.channel_name, {_date('ss.event_date')} AS date,
+       coalesce(sum({cost}), 0) AS cost,
+       coalesce(sum(a.ihc), 0) AS ihc,
+       coalesce(sum(a.ihc * c.revenue), 0) AS ihc_revenue
+FROM session_sources ss
+LEFT JOIN session_costs sc ON ss.session_id = sc.session_id
+LEFT JOIN credit a ON ss.session_id = a.session_id
+LEFT JOIN conversions c ON a.conv_id = c.conv_id
+GROUP BY 1, 2"""
+
+
+_NATIVE = "WITH" + _journeys_cte() + _native_cte(200)
+
+CHANNEL_REPORT_NATIVE_SQL = _NATIVE + _report_select("sc.cost") + "\nORDER BY date, channel_name"
+
+# Cost counted once per raw session row: fold the cost rows per session id
+# first, then the credit side as in the native report.
+_COST_ONCE = f""",
+cost_once AS (
+  SELECT ss.channel_name, {_date('ss.event_date')} AS date, sum(sc.cost) AS cost
+  FROM session_sources ss LEFT JOIN session_costs sc ON ss.session_id = sc.session_id
+  GROUP BY 1, 2
+),
+native AS ({_report_select('sc.cost')})"""
+
+CHANNEL_REPORT_COST_ONCE_SQL = (
+    _NATIVE
+    + _COST_ONCE
+    + """
+SELECT n.channel_name, n.date, coalesce(o.cost, 0) AS cost, n.ihc, n.ihc_revenue
+FROM native n JOIN cost_once o
+  ON n.channel_name IS NOT DISTINCT FROM o.channel_name AND n.date IS NOT DISTINCT FROM o.date
+ORDER BY n.date, n.channel_name"""
+)
+
+_RATIOS = """
+SELECT channel_name, date, cost, ihc, ihc_revenue,
+       CASE WHEN ihc > 0 THEN cost / ihc END AS CPO,
+       CASE WHEN cost > 0 THEN ihc_revenue / cost END AS ROAS
+FROM report ORDER BY date, channel_name"""
+
+FINAL_REPORT_SQL = (
+    _NATIVE + ",\nreport AS (" + _report_select("sc.cost") + "\n)" + _RATIOS
+)
+FINAL_REPORT_COST_ONCE_SQL = (
+    _NATIVE
+    + _COST_ONCE
+    + """,
+report AS (
+  SELECT n.channel_name, n.date, coalesce(o.cost, 0) AS cost, n.ihc, n.ihc_revenue
+  FROM native n JOIN cost_once o
+    ON n.channel_name IS NOT DISTINCT FROM o.channel_name AND n.date IS NOT DISTINCT FROM o.date
+)"""
+    + _RATIOS
+)
