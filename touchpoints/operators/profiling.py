@@ -48,14 +48,13 @@ def journey_size_quantiles(
     """
     sizes = journey_sizes(parts)
     arr = F.percentile_approx("session_count", list(percentiles), accuracy)
+    wanted = F.array(*[F.lit(float(p)) for p in percentiles])
     return (
         sizes.agg(arr.alias("_q"))
+        .select(F.posexplode("_q").alias("_pos", "_size"))
         .select(
-            F.posexplode(F.arrays_zip(F.array(*[F.lit(p) for p in percentiles]), F.col("_q")))
-        )
-        .select(
-            F.col("col.0").cast("double").alias("percentile"),
-            F.col("col.1").cast("long").alias("session_count"),
+            F.element_at(wanted, F.col("_pos") + 1).alias("percentile"),
+            F.col("_size").cast("long").alias("session_count"),
         )
     )
 

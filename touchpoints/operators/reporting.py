@@ -147,3 +147,35 @@ def totals_by(final: DataFrame, keys: list[str]) -> DataFrame:
         cost_per_order().alias("CPO"),
         return_on_ad_spend().alias("ROAS"),
     ).orderBy(*keys)
+
+
+def credit_comparison_by_channel(
+    sessions: DataFrame,
+    costs: DataFrame,
+    conversions: DataFrame,
+    first: DataFrame,
+    second: DataFrame,
+) -> DataFrame:
+    """Per raw channel: report credit from two attribution tables, in one pass.
+
+    Each credit table is folded per session id and both meet the session rows
+    in the same join chain, so the sessions are read and shuffled once.
+    Returns ``(channel_name, ihc_first, ihc_second)``; a null channel is a row.
+    """
+    a = credit_by_session(first, conversions).select(
+        "session_id", F.col("_i").alias("_i1")
+    )
+    b = credit_by_session(second, conversions).select(
+        "session_id", F.col("_i").alias("_i2")
+    )
+    rows = (
+        sessions.select("session_id", "channel_name")
+        .join(cost_by_session(costs).select("session_id", "_m"), "session_id", "left")
+        .join(a, "session_id", "left")
+        .join(b, "session_id", "left")
+    )
+    m1 = F.greatest(F.coalesce(F.col("_m"), F.lit(0)), F.lit(1))
+    return rows.groupBy("channel_name").agg(
+        F.coalesce(F.sum(F.col("_i1") * m1), F.lit(0.0)).alias("ihc_first"),
+        F.coalesce(F.sum(F.col("_i2") * m1), F.lit(0.0)).alias("ihc_second"),
+    )

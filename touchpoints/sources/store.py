@@ -122,12 +122,19 @@ class TableStore:
         top = log.orderBy(F.desc("seq")).limit(1).collect()
         return top[0].asDict() if top else None
 
-    def replace(self, name: str, df: DataFrame) -> str:
-        """Write ``df`` as the new current version of ``name``; returns its path."""
+    def replace(self, name: str, df: DataFrame, keep_if_empty: bool = False) -> str | None:
+        """Write ``df`` as the new current version of ``name``; returns its path.
+
+        With ``keep_if_empty``, an empty ``df`` commits nothing: the current
+        version stays as it was and None is returned.
+        """
         seq = _seq()
         version = f"{self.root}/{name}/v{seq:020d}-{uuid.uuid4().hex[:8]}"
         df.write.parquet(version)
         rows = self.spark.read.parquet(version).count()
+        if rows == 0 and keep_if_empty:
+            _Fs(self.spark).delete_tree(version)  # written above, in this run, never committed
+            return None
         self._commit(name, seq, version, "parquet", rows)
         return version
 
