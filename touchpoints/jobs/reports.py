@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchpoints.operators import attribution as A
 from touchpoints.operators import journeys as J
 from touchpoints.operators import reporting as R
+from touchpoints.operators.long_journeys import credit_with_long_journeys
 from touchpoints.sources.tables import Inputs, load_inputs
 
 
@@ -71,3 +72,9 @@ def cost_mode_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.cost_mode_comparison_report(
         inputs.sessions, inputs.costs, _native(inputs), inputs.conversions
     )
+
+
+def approximate_long_journey_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Credit for every journey: exact up to 200 rows, collapsed-touchpoint credit beyond."""
+    inputs = _inputs(spark, source_dir)
+    return credit_with_long_journeys(J.journey_parts(inputs.sessions, inputs.conversions), 200)

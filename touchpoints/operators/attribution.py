@@ -65,6 +65,23 @@ def _plain_credit(plain: DataFrame, max_sessions: int | None) -> DataFrame:
     return _weights(plain, w, F.col("_rank") == F.col("_count"))
 
 
+def score_rows(rows: DataFrame, max_sessions: int | None = DEFAULT_MAX_SESSIONS) -> DataFrame:
+    """Native credit for any journey rows, regrouped by ``conversion_id``.
+
+    Needs ``conversion_id``, ``timestamp``, ``session_id``, the holder and
+    closer flags and ``conversion``; adds ``ihc``.
+    """
+    if "session_count" not in rows.columns:
+        rows = rows.withColumn(
+            "session_count", F.count(F.lit(1)).over(Window.partitionBy("conversion_id"))
+        )
+    if "_h1" not in rows.columns:
+        rows = rows.withColumn("_h1", _indicator("holder_engagement")).withColumn(
+            "_c1", _indicator("closer_engagement")
+        )
+    return _split_credit(rows, max_sessions)
+
+
 def _split_credit(split: DataFrame, max_sessions: int | None) -> DataFrame:
     if max_sessions is not None:
         split = split.where(F.col("session_count") <= max_sessions)
@@ -89,14 +106,3 @@ def native_credit(parts: JourneyParts, max_sessions: int | None = DEFAULT_MAX_SE
     split = _split_credit(parts.split, max_sessions).select(*out)
     return plain.unionByName(split)
 
-
-def native_credit_with_rows(
-    parts: JourneyParts, max_sessions: int | None = DEFAULT_MAX_SESSIONS
-) -> DataFrame:
-    """Scored journey rows: the journey columns plus ``ihc``."""
-    from touchpoints.operators.journeys import JOURNEY_COLUMNS
-
-    cols = JOURNEY_COLUMNS + ["session_count", "ihc"]
-    plain = _plain_credit(parts.plain, max_sessions).select(*cols)
-    split = _split_credit(parts.split, max_sessions).select(*cols)
-    return plain.unionByName(split)

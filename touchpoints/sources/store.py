@@ -159,6 +159,33 @@ class TableStore:
         self._commit(f"_exports/{name}", seq, path, "csv", -1)
         return path
 
+    def append_record(self, name: str, record: dict) -> None:
+        """Commit one small JSON record to the log ``name`` (e.g. an increment's paths)."""
+        seq = _seq()
+        payload = {"seq": seq, **{k: (None if v is None else str(v)) for k, v in record.items()}}
+        schema = T.StructType([T.StructField("seq", T.LongType())] + [
+            T.StructField(k, T.StringType()) for k in payload if k != "seq"
+        ])
+        row = tuple(payload[f.name] for f in schema.fields)
+        self.spark.createDataFrame([row], schema).coalesce(1).write.json(
+            f"{self._log(name)}/{seq:020d}-{uuid.uuid4().hex[:8]}"
+        )
+
+    def records(self, name: str) -> list[dict]:
+        """All committed records of the log ``name``, oldest first.
+
+        A log holds one record per commit (per increment or micro-batch), so
+        it stays small enough to read on the driver.
+        """
+        if not _Fs(self.spark).exists(self._log(name)):
+            return []
+        log = self.spark.read.json(f"{self._log(name)}/*")
+        return [r.asDict() for r in log.orderBy("seq").collect()]
+
+    def new_path(self, name: str) -> str:
+        """A fresh, unused folder for data that a later record will commit."""
+        return f"{self.root}/{name}/v{_seq():020d}-{uuid.uuid4().hex[:8]}"
+
     def latest_export(self, name: str) -> str | None:
         top = self.latest(f"_exports/{name}")
         return None if top is None else top["version"]
