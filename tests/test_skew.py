@@ -34,3 +34,13 @@ def test_salted_credit_equal_plain(spark, sf_small):
             a = as_multiset(A.native_credit(plain, limit).collect())
             b = as_multiset(A.native_credit(salted, limit).collect())
             assert a == b
+
+
+def test_bucketed_running_sums_equal_window(spark, sf_small):
+    sessions, conversions = _inputs(spark, sf_small)
+    plain = J.journey_parts(sessions, conversions)
+    salted = J.journey_parts(sessions, conversions, policy=TINY)
+    want = as_multiset(A.native_credit(plain, None).collect())
+    for quantiles in (2, 7, 64):
+        got = A.native_credit(salted, None, window_rows=20, quantiles=quantiles)
+        assert as_multiset(got.collect()) == want

@@ -95,14 +95,87 @@ def _split_credit(split: DataFrame, max_sessions: int | None) -> DataFrame:
     return _weights(df, w, F.col("_pos") == F.col("session_count"))
 
 
-def native_credit(parts: JourneyParts, max_sessions: int | None = DEFAULT_MAX_SESSIONS) -> DataFrame:
+def _long_split_credit(split: DataFrame, quantiles: int, accuracy: int) -> DataFrame:
+    """Native credit for long split journeys without gathering one into a task.
+
+    The running sum is cut into up to ``quantiles`` time buckets per journey at
+    approximate quantiles of the session time, so buckets hold similar numbers
+    of rows. Rows of one second share a bucket, so bucket order agrees with the
+    journey order. Each row's sum is its bucket's offset (the totals of the
+    buckets before it) plus the running sum inside its bucket.
+    """
+    split = split.drop("_nh", "_nc", "_rank", "_count", "_pos")
+    conv = F.col("conversion_id")
+    per = split.groupBy(conv).agg(
+        F.sum("_h1").alias("_nh"),
+        F.sum("_c1").alias("_nc"),
+        F.min(F.struct("timestamp", "session_id", "_h1", "_c1", "conversion")).alias("_first"),
+        F.percentile_approx(
+            F.unix_seconds(F.col("_session_ts").cast("timestamp")),
+            [i / quantiles for i in range(1, quantiles)],
+            accuracy,
+        ).alias("_bounds"),
+    )
+    rows = split.join(per, "conversion_id").withColumn(
+        "_bucket",
+        F.size(
+            F.filter(
+                "_bounds",
+                lambda b: b < F.unix_seconds(F.col("_session_ts").cast("timestamp")),
+            )
+        ),
+    )
+    is_first = F.struct("timestamp", "session_id", "_h1", "_c1", "conversion") == F.col("_first")
+    H = F.greatest(F.col("_nh"), F.lit(1)).cast("long")
+    C = F.greatest(F.col("_nc"), F.lit(1)).cast("long")
+    closes = F.when(F.col("_nc") > 0, F.col("_c1")).otherwise(F.col("conversion").cast("long"))
+    asc = [F.asc("timestamp"), F.asc("session_id"), F.asc("_h1"), F.asc("_c1"), F.asc("conversion")]
+    in_bucket = Window.partitionBy("conversion_id", "_bucket").orderBy(*asc)
+    # the first key lies in one bucket; among identical copies only the first counts
+    rows = rows.withColumn(
+        "_is_first", (is_first & (F.row_number().over(in_bucket) == 1)).cast("long")
+    )
+    rows = rows.withColumn("_num", F.col("_is_first") * H * C + F.col("_h1") * C + closes * H).withColumn(
+        "_den", F.when(F.col("_nh") > 0, F.lit(3)).otherwise(F.lit(2)).cast("long") * H * C
+    )
+    totals = rows.groupBy("conversion_id", "_bucket").agg(F.sum("_num").alias("_total"))
+    before = Window.partitionBy("conversion_id").orderBy("_bucket").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = totals.select(
+        "conversion_id", "_bucket", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset")
+    )
+    upto = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    scored = (
+        rows.withColumn("_run", F.sum("_num").over(upto))
+        .join(offsets, ["conversion_id", "_bucket"])
+        .withColumn("_cum", F.col("_offset") + F.col("_run"))
+    )
+    return scored.withColumn(
+        "ihc", F.expr("((10000 * _cum) div _den - (10000 * (_cum - _num)) div _den) / 10000D")
+    )
+
+
+def native_credit(
+    parts: JourneyParts,
+    max_sessions: int | None = DEFAULT_MAX_SESSIONS,
+    window_rows: int = 100_000,
+    quantiles: int = 1024,
+) -> DataFrame:
     """``(conv_id, session_id, ihc)``, one row per journey row of a scored journey.
 
     Journeys with more than ``max_sessions`` rows are left out whole; ``None``
-    scores every journey.
+    scores every journey. Split journeys of more than ``window_rows`` rows are
+    scored with time-bucketed running sums instead of one window.
     """
     out = [F.col("conversion_id").alias("conv_id"), "session_id", "ihc"]
     plain = _plain_credit(parts.plain, max_sessions).select(*out)
-    split = _split_credit(parts.split, max_sessions).select(*out)
-    return plain.unionByName(split)
-
+    split = parts.split
+    if max_sessions is not None:
+        split = split.where(F.col("session_count") <= max_sessions)
+    short = _split_credit(split.where(F.col("session_count") <= window_rows), None).select(*out)
+    credit = plain.unionByName(short)
+    if max_sessions is None or max_sessions > window_rows:
+        long = split.where(F.col("session_count") > window_rows)
+        credit = credit.unionByName(_long_split_credit(long, quantiles, 10_000).select(*out))
+    return credit

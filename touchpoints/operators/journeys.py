@@ -195,37 +195,55 @@ def journey_parts(
     conv = prepare_conversions(conversions, start_date, end_date)
     sess = prepare_sessions(sessions)
 
-    hot = hot_visitors(conv, sess, policy)
-    n_hot = hot.count()
-    if n_hot:
-        hot_b = _maybe_broadcast(hot, n_hot, policy)
-        sess = sess.join(hot_b, "user_id", "left").withColumn(
+    spark = conversions.sparkSession
+
+    # Hot visitors: at most ``broadcast_rows`` of them travel as a small local
+    # table (no second pass over the inputs); beyond that they stay distributed.
+    hot_rows = hot_visitors(conv, sess, policy).limit(policy.broadcast_rows + 1).collect()
+    if len(hot_rows) > policy.broadcast_rows:
+        hot = hot_visitors(conv, sess, policy)
+    elif hot_rows:
+        hot = F.broadcast(spark.createDataFrame(hot_rows, "user_id string, _n_salt int"))
+    else:
+        hot = None
+
+    if hot is not None:
+        sess = sess.join(hot, "user_id", "left").withColumn(
             "_salt",
             F.when(F.col("_n_salt").isNull(), F.lit(0)).otherwise(
                 F.pmod(F.xxhash64(*sess.columns), F.col("_n_salt")).cast("int")
             ),
         ).drop("_n_salt")
-        conv = conv.join(hot_b, "user_id", "left").withColumn(
+        conv = conv.join(hot, "user_id", "left").withColumn(
             "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_n_salt"), F.lit(1)) - 1))
         )
         spread = conv.groupBy("conversion_id").agg(
             (F.max("_n_salt").isNotNull() | (F.min("user_id") != F.max("user_id"))).alias("_spread")
         )
         conv = conv.drop("_n_salt")
+        keys = ["user_id", "_salt"]
     else:
-        sess = sess.withColumn("_salt", F.lit(0))
         conv = conv.withColumn("_salt", F.lit(0))
         spread = conv.groupBy("conversion_id").agg(
             (F.min("user_id") != F.max("user_id")).alias("_spread")
         )
+        keys = ["user_id"]
 
-    split_ids = spread.where("_spread").select("conversion_id")
-    n_split = split_ids.count()
+    # Shuffle the sessions (the inputs), not the journey rows: whichever join
+    # Spark picks keeps this partitioning, and the per-journey windows reuse it.
+    sess = sess.repartition(*keys)
+
+    split_rows = (
+        spread.where("_spread").select("conversion_id").limit(policy.broadcast_rows + 1).collect()
+    )
+    n_split = len(split_rows)
+    if n_split > policy.broadcast_rows:
+        split_ids = spread.where("_spread").select("conversion_id")
+    elif n_split:
+        split_ids = F.broadcast(spark.createDataFrame(split_rows, "conversion_id string"))
     if n_split:
         marked = conv.join(
-            _maybe_broadcast(split_ids.withColumn("_split", F.lit(True)), n_split, policy),
-            "conversion_id",
-            "left",
+            split_ids.withColumn("_split", F.lit(True)), "conversion_id", "left"
         ).withColumn("_split", F.coalesce("_split", F.lit(False)))
         conv_plain = marked.where(~F.col("_split")).drop("_split")
         conv_split = marked.where(F.col("_split")).drop("_split")
@@ -233,7 +251,7 @@ def journey_parts(
         conv_plain, conv_split = conv, conv.limit(0)
 
     def pair(c: DataFrame) -> DataFrame:
-        joined = c.join(sess, ["user_id", "_salt"]).where(F.col("_session_ts") <= F.col("_conv_ts"))
+        joined = c.join(sess, keys).where(F.col("_session_ts") <= F.col("_conv_ts"))
         return checked_flags(joined)
 
     plain = _local_window(pair(conv_plain))
