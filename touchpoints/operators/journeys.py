@@ -107,10 +107,14 @@ def prepare_sessions(sessions: DataFrame) -> DataFrame:
     ).where(F.col("_session_ts").isNotNull() & F.col("user_id").isNotNull())
 
 
-def hot_visitors(conv: DataFrame, sess: DataFrame, policy: SkewPolicy) -> DataFrame:
-    """Visitors whose journeys need splitting, with their slice count ``_n_salt``."""
-    n_conv = conv.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n_conv"))
-    n_sess = sess.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n_sess"))
+def hot_visitors(conversions: DataFrame, sessions: DataFrame, policy: SkewPolicy) -> DataFrame:
+    """Visitors whose journeys need splitting, with their slice count ``_n_salt``.
+
+    Counts raw rows per visitor (reading only ``user_id``); an upper bound of
+    the journey rows a visitor can produce is sessions x conversions.
+    """
+    n_conv = conversions.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n_conv"))
+    n_sess = sessions.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n_sess"))
     load = n_conv.join(n_sess, "user_id")
     pairs = F.col("_n_conv") * F.col("_n_sess")
     return load.where(
@@ -199,9 +203,11 @@ def journey_parts(
 
     # Hot visitors: at most ``broadcast_rows`` of them travel as a small local
     # table (no second pass over the inputs); beyond that they stay distributed.
-    hot_rows = hot_visitors(conv, sess, policy).limit(policy.broadcast_rows + 1).collect()
+    hot_rows = (
+        hot_visitors(conversions, sessions, policy).limit(policy.broadcast_rows + 1).collect()
+    )
     if len(hot_rows) > policy.broadcast_rows:
-        hot = hot_visitors(conv, sess, policy)
+        hot = hot_visitors(conversions, sessions, policy)
     elif hot_rows:
         hot = F.broadcast(spark.createDataFrame(hot_rows, "user_id string, _n_salt int"))
     else:

@@ -80,11 +80,8 @@ def store_attribution(store: TableStore, records: DataFrame) -> DataFrame:
     written = store.replace(ATTRIBUTION_TABLE, credit, keep_if_empty=True)
     if written is None:
         log.warning("no attribution records: the stored attribution table is left as it was")
-    stored = store.read(ATTRIBUTION_TABLE, ATTRIBUTION)
-    bad = Q.weight_violations(stored).count()
-    if bad:
-        log.warning("%d conversions have weights summing outside 0.99..1.01", bad)
-    return stored
+    _warn_on_sums(store)
+    return store.read(ATTRIBUTION_TABLE, ATTRIBUTION)
 
 
 def report_from_store(store: TableStore, inputs: Inputs, cost_mode: str = "per_attribution") -> DataFrame:
@@ -103,37 +100,32 @@ def export_report(store: TableStore) -> tuple[DataFrame, str | None]:
     return final, store.export_csv(EXPORT_NAME, final)
 
 
-def _sizes(parts: J.JourneyParts) -> DataFrame:
-    # one row per journey; read several times below, so cut its lineage once
-    return P.journey_sizes(parts).checkpoint()
+SIZES_TABLE = "journey_sizes"
 
 
 def _summary(
     spark: SparkSession,
     inputs: Inputs,
-    sizes: DataFrame,
-    stored: DataFrame,
-    report: DataFrame,
+    store: TableStore,
     max_sessions: int | None,
     max_conversions: int,
 ) -> DataFrame:
-    counts = sizes.agg(
-        F.coalesce(F.sum("session_count"), F.lit(0)).alias("touchpoints"),
-        F.count(F.lit(1)).alias("conversions"),
-        F.coalesce(
-            F.sum((F.col("session_count") > (max_sessions or 2**62)).cast("long")), F.lit(0)
-        ).alias("excluded"),
-    ).first()
-    hist = {
-        int(r["session_count"]): int(r["n"])
-        for r in sizes.where(F.col("session_count") <= (max_sessions or B.DEFAULT_MAX_SESSIONS))
-        .groupBy("session_count")
-        .agg(F.count(F.lit(1)).alias("n"))
+    """The one-row run summary, from the stored tables, in a handful of small jobs."""
+    limit = max_sessions or B.DEFAULT_MAX_SESSIONS
+    sizes = store.read(SIZES_TABLE)
+    stored = store.read(ATTRIBUTION_TABLE, ATTRIBUTION)
+    # sizes above the limit share one bucket, so the histogram stays bounded
+    bucket = F.least(F.col("session_count"), F.lit(limit + 1))
+    hist_rows = (
+        sizes.groupBy(bucket.alias("_s"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum("session_count").alias("_rows"))
         .collect()
-    }
-    batches = B.batch_count(
-        B.plan_layout(hist, max_sessions or B.DEFAULT_MAX_SESSIONS, max_conversions)
     )
+    touchpoints = sum(int(r["_rows"]) for r in hist_rows)
+    conversions = sum(int(r["_n"]) for r in hist_rows)
+    excluded = sum(int(r["_n"]) for r in hist_rows if r["_s"] > limit) if max_sessions else 0
+    hist = {int(r["_s"]): int(r["_n"]) for r in hist_rows if r["_s"] <= limit}
+    batches = B.batch_count(B.plan_layout(hist, limit, max_conversions))
     unmatched = (
         inputs.conversions.select("conv_id")
         .join(
@@ -141,19 +133,29 @@ def _summary(
             strip_ws(F.col("conv_id")) == F.col("_cid"),
             "left_anti",
         )
-        .distinct()
-        .count()
+        .agg(F.count_distinct("conv_id").alias("n"))
+    )
+    bad = Q.weight_violations(stored).agg(F.count(F.lit(1)).alias("n"))
+    orphan = stored.join(inputs.sessions.select("session_id"), "session_id", "left_anti").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    counts = (
+        unmatched.select(F.lit("unmatched").alias("k"), "n")
+        .unionByName(bad.select(F.lit("bad").alias("k"), "n"))
+        .unionByName(orphan.select(F.lit("orphan").alias("k"), "n"))
+        .collect()
     )
+    got = {r["k"]: int(r["n"]) for r in counts}
     row = (
-        int(counts["touchpoints"]),
-        int(counts["conversions"]),
-        unmatched,
-        int(counts["excluded"]),
+        touchpoints,
+        conversions,
+        got["unmatched"],
+        excluded,
         batches,
-        stored.count(),
-        Q.weight_violations(stored).count(),
-        stored.join(inputs.sessions.select("session_id"), "session_id", "left_anti").count(),
-        report.count(),
+        store.rows(ATTRIBUTION_TABLE) or 0,
+        got["bad"],
+        got["orphan"],
+        store.rows(REPORT_TABLE) or 0,
     )
     return spark.createDataFrame([row], ", ".join(f"{c} long" for c in SUMMARY_COLUMNS))
 
@@ -171,19 +173,29 @@ def run_native(
     parse_bound(start_date, "start_date")  # fail before anything is written
     parse_bound(end_date, "end_date")
     parts = J.journey_parts(inputs.sessions, inputs.conversions, start_date, end_date, policy)
-    sizes = _sizes(parts)
     before = store.latest(ATTRIBUTION_TABLE)
-    stored = store_attribution(store, A.native_credit(parts, max_sessions))
-    report = report_from_store(store, inputs)
-    final, path = export_report(store)
-    summary = _summary(
-        spark, inputs, sizes, stored, final, max_sessions, B.DEFAULT_MAX_CONVERSIONS
+    # credit and journey sizes in one job: the session shuffle is shared
+    written = store.replace_many(
+        {ATTRIBUTION_TABLE: A.native_credit(parts, max_sessions), SIZES_TABLE: P.journey_sizes(parts)},
+        keep_if_empty={ATTRIBUTION_TABLE},
     )
-    store.replace(SUMMARY_TABLE, summary)
+    if written[ATTRIBUTION_TABLE] is None:
+        log.warning("no attribution records: the stored attribution table is left as it was")
+    _warn_on_sums(store)
+    report_from_store(store, inputs)
+    final, path = export_report(store)
+    store.replace(SUMMARY_TABLE, _summary(spark, inputs, store, max_sessions, B.DEFAULT_MAX_CONVERSIONS))
     after = store.latest(ATTRIBUTION_TABLE)
     return RunResult(final, path, store.read(SUMMARY_TABLE), after != before)
 
 
+def _warn_on_sums(store: TableStore) -> int:
+    bad = Q.weight_violations(store.read(ATTRIBUTION_TABLE, ATTRIBUTION)).count()
+    if bad:
+        log.warning("%d conversions have weights summing outside 0.99..1.01", bad)
+    return bad
+
+
 def run_from_responses(
     spark: SparkSession,
     inputs: Inputs,
@@ -204,15 +216,14 @@ def run_from_responses(
     parse_bound(start_date, "start_date")
     parse_bound(end_date, "end_date")
     parts = J.journey_parts(inputs.sessions, inputs.conversions, start_date, end_date)
-    sizes = _sizes(parts)
-    assignment = B.assign_batches(sizes, max_sessions, max_conversions)
+    store.replace(SIZES_TABLE, P.journey_sizes(parts))
+    assignment = B.assign_batches(store.read(SIZES_TABLE), max_sessions, max_conversions)
     store.replace(ARCHIVE_TABLE, PL.request_bodies(parts.rows(), assignment))
     store.replace(FAILURES_TABLE, RS.failed_requests(inputs.responses))
     before = store.latest(ATTRIBUTION_TABLE)
-    stored = store_attribution(store, RS.response_records(inputs.responses))
+    store_attribution(store, RS.response_records(inputs.responses))
     report_from_store(store, inputs)
     final, path = export_report(store)
-    summary = _summary(spark, inputs, sizes, stored, final, max_sessions, max_conversions)
-    store.replace(SUMMARY_TABLE, summary)
+    store.replace(SUMMARY_TABLE, _summary(spark, inputs, store, max_sessions, max_conversions))
     after = store.latest(ATTRIBUTION_TABLE)
     return RunResult(final, path, store.read(SUMMARY_TABLE), after != before)

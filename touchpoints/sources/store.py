@@ -138,12 +138,54 @@ class TableStore:
         self._commit(name, seq, version, "parquet", rows)
         return version
 
+    def replace_many(
+        self, frames: dict[str, DataFrame], keep_if_empty: frozenset | set = frozenset()
+    ) -> dict[str, str | None]:
+        """Replace several tables from one Spark job.
+
+        The frames are written as one dataset split by table, so inputs they
+        share (a scan, a shuffle) are computed once. Each table then gets its
+        own commit; a table named in ``keep_if_empty`` keeps its current
+        version when its new rows are none.
+        """
+        seq = _seq()
+        folder = f"{self.root}/_multi/v{seq:020d}-{uuid.uuid4().hex[:8]}"
+        combined = None
+        for name, df in frames.items():
+            part = df.withColumn("_table", F.lit(name))
+            combined = part if combined is None else combined.unionByName(
+                part, allowMissingColumns=True
+            )
+        combined.write.partitionBy("_table").parquet(folder)
+        out = {}
+        for name, df in frames.items():
+            version = f"{folder}/_table={name}"
+            fs = _Fs(self.spark)
+            rows = self.spark.read.parquet(version).count() if fs.exists(version) else 0
+            if rows == 0 and name in keep_if_empty:
+                out[name] = None
+                continue
+            if rows == 0:
+                df.limit(0).write.parquet(version)
+            self._commit(name, _seq(), version, "parquet:" + ",".join(df.columns), rows)
+            out[name] = version
+        return out
+
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:
         """The current version of ``name``; empty with ``schema`` (or None) if absent."""
         top = self.latest(name)
         if top is None:
             return self.spark.createDataFrame([], schema) if schema is not None else None
-        return self.spark.read.parquet(top["version"])
+        df = self.spark.read.parquet(top["version"])
+        kind = top.get("kind") or ""
+        if kind.startswith("parquet:"):
+            df = df.select(*kind[len("parquet:"):].split(","))
+        return df
+
+    def rows(self, name: str) -> int | None:
+        """Row count recorded when the current version of ``name`` was committed."""
+        top = self.latest(name)
+        return None if top is None else int(top["rows"])
 
     def export_csv(self, name: str, df: DataFrame) -> str | None:
         """Export ``df`` as one CSV file with a header; an empty frame writes nothing.
