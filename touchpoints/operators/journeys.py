@@ -95,16 +95,33 @@ def prepare_conversions(
     ).where(F.col("_conv_ts").isNotNull() & F.col("user_id").isNotNull())
 
 
-def prepare_sessions(sessions: DataFrame) -> DataFrame:
-    """Sessions that can pair: with a time and a visitor; journey text stripped."""
-    return sessions.select(
+def prepare_sessions(sessions: DataFrame, strip_text: bool = True) -> DataFrame:
+    """Sessions that can pair: with a time and a visitor; journey text stripped.
+
+    With ``strip_text=False`` the raw ``session_id``, ``event_date``,
+    ``event_time`` and ``channel_name`` are kept for ``strip_session_text``.
+    """
+    valid = sessions.select(
         "user_id",
-        strip_ws("session_id").alias("session_id"),
-        strip_ws(joined_timestamp_text("event_date", "event_time")).alias("timestamp"),
-        strip_ws("channel_name").alias("channel_label"),
+        "session_id",
+        "event_date",
+        "event_time",
+        "channel_name",
         *FLAG_COLUMNS,
         event_time("event_date", "event_time").alias("_session_ts"),
     ).where(F.col("_session_ts").isNotNull() & F.col("user_id").isNotNull())
+    return strip_session_text(valid) if strip_text else valid
+
+
+def strip_session_text(sessions: DataFrame) -> DataFrame:
+    """The journey text columns: stripped session_id, timestamp and channel_label."""
+    keep = [c for c in sessions.columns if c not in ("session_id", "event_date", "event_time", "channel_name")]
+    return sessions.select(
+        strip_ws("session_id").alias("session_id"),
+        strip_ws(joined_timestamp_text("event_date", "event_time")).alias("timestamp"),
+        strip_ws("channel_name").alias("channel_label"),
+        *keep,
+    )
 
 
 def hot_visitors(conversions: DataFrame, sessions: DataFrame, policy: SkewPolicy) -> DataFrame:
@@ -197,7 +214,7 @@ def journey_parts(
     never date-filtered: a kept conversion keeps all its earlier sessions.
     """
     conv = prepare_conversions(conversions, start_date, end_date)
-    sess = prepare_sessions(sessions)
+    sess = prepare_sessions(sessions, strip_text=False)
 
     spark = conversions.sparkSession
 
@@ -237,7 +254,8 @@ def journey_parts(
 
     # Shuffle the sessions (the inputs), not the journey rows: whichever join
     # Spark picks keeps this partitioning, and the per-journey windows reuse it.
-    sess = sess.repartition(*keys)
+    # Text is stripped after the shuffle, spread over its partitions.
+    sess = strip_session_text(sess.repartition(*keys))
 
     split_rows = (
         spread.where("_spread").select("conversion_id").limit(policy.broadcast_rows + 1).collect()
