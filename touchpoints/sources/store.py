@@ -106,6 +106,9 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # newest commit per table, as this store last read or wrote it
+        self._latest: dict[str, dict | None] = {}
+        self._records: dict[str, list[dict]] = {}
 
     def _log(self, name: str) -> str:
         return f"{self.root}/{name}/_log"
@@ -113,9 +116,19 @@ class TableStore:
     def _commit(self, name: str, seq: int, version: str, kind: str, rows: int) -> None:
         record = self.spark.createDataFrame([(seq, version, kind, rows)], _LOG_SCHEMA)
         record.coalesce(1).write.json(f"{self._log(name)}/{seq:020d}-{uuid.uuid4().hex[:8]}")
+        self._latest[name] = {"seq": seq, "version": version, "kind": kind, "rows": rows}
 
     def latest(self, name: str) -> dict | None:
-        """The newest commit record of ``name``, or None if never written."""
+        """The newest commit record of ``name``, or None if never written.
+
+        Read from the log once per store object, then kept up to date by the
+        store's own commits.
+        """
+        if name not in self._latest:
+            self._latest[name] = self._read_latest(name)
+        return self._latest[name]
+
+    def _read_latest(self, name: str) -> dict | None:
         if not _Fs(self.spark).exists(self._log(name)):
             return None
         log = self.spark.read.schema(_LOG_SCHEMA).json(f"{self._log(name)}/*")
@@ -212,6 +225,8 @@ class TableStore:
         self.spark.createDataFrame([row], schema).coalesce(1).write.json(
             f"{self._log(name)}/{seq:020d}-{uuid.uuid4().hex[:8]}"
         )
+        if name in self._records:
+            self._records[name].append(payload)
 
     def records(self, name: str) -> list[dict]:
         """All committed records of the log ``name``, oldest first.
@@ -219,10 +234,13 @@ class TableStore:
         A log holds one record per commit (per increment or micro-batch), so
         it stays small enough to read on the driver.
         """
-        if not _Fs(self.spark).exists(self._log(name)):
-            return []
-        log = self.spark.read.json(f"{self._log(name)}/*")
-        return [r.asDict() for r in log.orderBy("seq").collect()]
+        if name not in self._records:
+            if not _Fs(self.spark).exists(self._log(name)):
+                self._records[name] = []
+            else:
+                log = self.spark.read.json(f"{self._log(name)}/*")
+                self._records[name] = [r.asDict() for r in log.orderBy("seq").collect()]
+        return list(self._records[name])
 
     def new_path(self, name: str) -> str:
         """A fresh, unused folder for data that a later record will commit."""
