@@ -95,13 +95,19 @@ def prepare_conversions(
     ).where(F.col("_conv_ts").isNotNull() & F.col("user_id").isNotNull())
 
 
-def prepare_sessions(sessions: DataFrame, strip_text: bool = True) -> DataFrame:
-    """Sessions that can pair: with a time and a visitor; journey text stripped.
+def prepare_sessions(
+    sessions: DataFrame, strip_text: bool = True, valid_only: bool = True
+) -> DataFrame:
+    """Sessions that can pair: with a visitor and (``valid_only``) a readable time.
 
     With ``strip_text=False`` the raw ``session_id``, ``event_date``,
     ``event_time`` and ``channel_name`` are kept for ``strip_session_text``.
+    With ``valid_only=False`` rows without a time are kept (``_session_ts``
+    null); the journey join then rejects them through ``pairs_in_time``, so
+    the time is parsed once per row instead of once for a filter and again
+    for the column.
     """
-    valid = sessions.select(
+    prepared = sessions.select(
         "user_id",
         "session_id",
         "event_date",
@@ -109,8 +115,20 @@ def prepare_sessions(sessions: DataFrame, strip_text: bool = True) -> DataFrame:
         "channel_name",
         *FLAG_COLUMNS,
         event_time("event_date", "event_time").alias("_session_ts"),
-    ).where(F.col("_session_ts").isNotNull() & F.col("user_id").isNotNull())
-    return strip_session_text(valid) if strip_text else valid
+    ).where(F.col("user_id").isNotNull())
+    if valid_only:
+        prepared = prepared.where(F.col("_session_ts").isNotNull())
+    return strip_session_text(prepared) if strip_text else prepared
+
+
+def pairs_in_time() -> Column:
+    """Join condition: the session's time is at or before the conversion's.
+
+    A session without a time stands in as later than any time with a
+    four-digit year, so it never precedes a conversion.
+    """
+    no_time = F.lit("+10000-01-01 00:00:00").try_cast("timestamp_ntz")
+    return F.coalesce(F.col("_session_ts"), no_time) <= F.col("_conv_ts")
 
 
 def strip_session_text(sessions: DataFrame) -> DataFrame:
@@ -214,7 +232,7 @@ def journey_parts(
     never date-filtered: a kept conversion keeps all its earlier sessions.
     """
     conv = prepare_conversions(conversions, start_date, end_date)
-    sess = prepare_sessions(sessions, strip_text=False)
+    sess = prepare_sessions(sessions, strip_text=False, valid_only=False)
 
     spark = conversions.sparkSession
 
@@ -275,7 +293,7 @@ def journey_parts(
         conv_plain, conv_split = conv, conv.limit(0)
 
     def pair(c: DataFrame) -> DataFrame:
-        joined = c.join(sess, keys).where(F.col("_session_ts") <= F.col("_conv_ts"))
+        joined = c.join(sess, keys).where(pairs_in_time())
         return checked_flags(joined)
 
     plain = _local_window(pair(conv_plain))
