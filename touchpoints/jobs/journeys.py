@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchpoints.operators import journeys as J
 from touchpoints.operators import profiling as P
+from touchpoints.session import new_workspace
+from touchpoints.sources.store import TableStore
 from touchpoints.sources.tables import load_inputs, read_table
 
 
@@ -71,8 +73,16 @@ def tied_closing_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def session_time_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Session rows whose date or time cannot be read, with the reason."""
-    return P.session_time_rejects(read_table(spark, source_dir, "session_sources"))
+    """Quarantine session rows whose date or time cannot be read, with the reason.
+
+    The rows are written to the ``session_time_rejects`` quarantine table and
+    returned as stored.
+    """
+    store = TableStore(spark, new_workspace(spark, "quarantine"))
+    store.replace(
+        "session_time_rejects", P.session_time_rejects(read_table(spark, source_dir, "session_sources"))
+    )
+    return store.read("session_time_rejects")
 
 
 def approx_journey_size_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:

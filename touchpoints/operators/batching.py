@@ -24,6 +24,7 @@ the size histogram alone fixes the layout:
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass
 
@@ -33,6 +34,8 @@ from pyspark.sql import functions as F
 DEFAULT_MAX_SESSIONS = 200
 DEFAULT_MAX_CONVERSIONS = 100
 
+log = logging.getLogger("touchpoints")
+
 
 @dataclass(frozen=True)
 class SizeLayout:
@@ -94,11 +97,22 @@ def assign_batches(
     eligible = sizes.where(F.col("session_count") <= max_sessions).select(
         "conversion_id", F.col("session_count").cast("int").alias("session_count")
     )
-    hist = {
-        int(r["session_count"]): int(r["n"])
-        for r in eligible.groupBy("session_count").agg(F.count(F.lit(1)).alias("n")).collect()
+    # sizes above the limit share one bucket: the histogram has at most limit + 1 rows
+    bucket = F.least(F.col("session_count"), F.lit(max_sessions + 1)).alias("_s")
+    counts_by_size = {
+        int(r["_s"]): int(r["n"])
+        for r in sizes.groupBy(bucket).agg(F.count(F.lit(1)).alias("n")).collect()
     }
+    excluded = counts_by_size.pop(max_sessions + 1, 0)
+    hist = counts_by_size
     layout = plan_layout(hist, max_sessions, max_conversions)
+    log.info(
+        "packing %d journeys into %d batches; %d journeys over %d sessions left out",
+        sum(hist.values()),
+        batch_count(layout),
+        excluded,
+        max_sessions,
+    )
     if not layout:
         return spark.createDataFrame([], "conversion_id string, session_count int, batch_id int")
     groups = max(1, math.ceil(max(hist.values()) / rows_per_group))
