@@ -25,8 +25,9 @@ from touchpoints.sources.store import TableStore
 
 RESPONSE_SCHEMA = "batch_id int, status_code int, body string, error string"
 
-# (batch_id, body) -> (status_code or None, response text or None, error text or None)
-Transport = Callable[[int, str], tuple]
+# (batch_id, body, **other columns of the batch row)
+#   -> (status_code or None, response text or None, error text or None)
+Transport = Callable[..., tuple]
 
 
 @dataclass
@@ -38,7 +39,7 @@ class HttpTransport:
     headers: dict = field(default_factory=dict)
     timeout: float = 60.0
 
-    def __call__(self, batch_id: int, body: str) -> tuple:
+    def __call__(self, batch_id: int, body: str, **_: object) -> tuple:
         query = "&".join(f"{k}={v}" for k, v in self.params.items())
         target = f"{self.url}?{query}" if query else self.url
         req = urllib.request.Request(
@@ -60,12 +61,16 @@ def _sender(transport: Transport):
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
-            for batch_id, body in zip(pdf["batch_id"], pdf["body"]):
+            extra = [c for c in pdf.columns if c not in ("batch_id", "body")]
+            for fields in pdf.to_dict("records"):
+                batch_id = int(fields["batch_id"])
                 try:
-                    status, text, error = transport(int(batch_id), body)
+                    status, text, error = transport(
+                        batch_id, fields["body"], **{c: fields[c] for c in extra}
+                    )
                 except Exception as exc:
                     status, text, error = None, None, f"{type(exc).__name__}: {exc}"
-                out.append((int(batch_id), status, text, error))
+                out.append((batch_id, status, text, error))
             yield pd.DataFrame(out, columns=["batch_id", "status_code", "body", "error"]).astype(
                 {"status_code": "Int32"}
             )
@@ -74,8 +79,12 @@ def _sender(transport: Transport):
 
 
 def send_batches(bodies: DataFrame, transport: Transport, concurrency: int = 4) -> DataFrame:
-    """``(batch_id, status_code, body, error)``: one response row per request body."""
-    return bodies.select("batch_id", "body").repartition(concurrency, "batch_id").mapInPandas(
+    """``(batch_id, status_code, body, error)``: one response row per request body.
+
+    Columns of ``bodies`` besides ``batch_id`` and ``body`` (per-request
+    parameters, say) reach the transport as keyword arguments.
+    """
+    return bodies.repartition(concurrency, "batch_id").mapInPandas(
         _sender(transport), RESPONSE_SCHEMA
     )
 
