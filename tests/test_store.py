@@ -67,3 +67,12 @@ def test_single_csv_refuses_to_overwrite(spark):
     write_single_csv(df, path)
     with pytest.raises(FileExistsError):
         write_single_csv(df, path)
+
+
+def test_ensure_creates_empty_tables_once(spark):
+    from touchpoints.plans.run import ATTRIBUTION_TABLE, REPORT_TABLE, ensure_tables
+
+    store = _store(spark)
+    assert ensure_tables(store) == [ATTRIBUTION_TABLE, REPORT_TABLE]
+    assert store.read(ATTRIBUTION_TABLE).count() == 0
+    assert ensure_tables(store) == []

@@ -347,3 +347,8 @@ def build_journeys(
     """The nine journey columns, one row per (conversion row, earlier session row)."""
     parts = journey_parts(sessions, conversions, start_date, end_date, policy)
     return checked_flags(parts.rows().select(*JOURNEY_COLUMNS))
+
+
+def order_journeys(journeys: DataFrame) -> DataFrame:
+    """Journey rows sorted by conversion, then time, then session (a global sort)."""
+    return journeys.orderBy("conversion_id", "timestamp", "session_id")

@@ -160,23 +160,34 @@ def weight_violations(attribution: DataFrame, tolerance: float = WEIGHT_TOLERANC
     ).select("conv_id", "ihc_sum")
 
 
-def attribution_key_violations(attribution: DataFrame) -> DataFrame:
-    """Duplicate ``(conv_id, session_id)`` keys and rows with a null column."""
-    any_null = (
-        F.col("conv_id").isNull() | F.col("session_id").isNull() | F.col("ihc").isNull()
-    )
-    per = attribution.groupBy("conv_id", "session_id").agg(
+def key_violations(df: DataFrame, keys: list[str], not_null: list[str] | None = None) -> DataFrame:
+    """Rows breaking a declared key: ``duplicate_key`` groups and ``null_value`` rows.
+
+    One row per (key values, problem): ``rows`` is the group's row count for
+    a duplicate key, or its number of rows with a null in ``not_null``
+    (default: every column). Null keys group together. Nothing is removed.
+    """
+    cols = not_null if not_null is not None else df.columns
+    any_null = F.lit(False)
+    for c in cols:
+        any_null = any_null | F.col(c).isNull()
+    per = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_rows"), _count_if(any_null).alias("_nulls")
     )
     dup = per.where(F.col("_rows") > 1).select(
-        "conv_id", "session_id", F.lit("duplicate_key").alias("problem"), F.col("_rows").alias("rows")
+        *keys, F.lit("duplicate_key").alias("problem"), F.col("_rows").alias("rows")
     )
     nul = per.where(F.col("_nulls") > 0).select(
-        "conv_id", "session_id", F.lit("null_value").alias("problem"), F.col("_nulls").alias("rows")
+        *keys, F.lit("null_value").alias("problem"), F.col("_nulls").alias("rows")
     )
     return dup.unionByName(nul)
 
 
+def attribution_key_violations(attribution: DataFrame) -> DataFrame:
+    """Duplicate ``(conv_id, session_id)`` keys and rows with a null column."""
+    return key_violations(attribution, ["conv_id", "session_id"], ["conv_id", "session_id", "ihc"])
+
+
 def report_key_violations(report: DataFrame) -> DataFrame:
     """Report rows whose key (channel_name, date) has a null."""
     return report.where(F.col("channel_name").isNull() | F.col("date").isNull()).select(

@@ -36,7 +36,7 @@ from touchpoints.operators import quality as Q
 from touchpoints.operators import reporting as R
 from touchpoints.operators import responses as RS
 from touchpoints.sources.store import TableStore
-from touchpoints.sources.tables import ATTRIBUTION, Inputs
+from touchpoints.sources.tables import ATTRIBUTION, CHANNEL_REPORT, Inputs
 
 log = logging.getLogger("touchpoints")
 
@@ -70,6 +70,15 @@ class RunResult:
     stored_attribution: bool
 
 
+def ensure_tables(store: TableStore) -> list[str]:
+    """Create the empty attribution and report tables where absent; returns the created."""
+    created = []
+    for name, schema in ((ATTRIBUTION_TABLE, ATTRIBUTION), (REPORT_TABLE, CHANNEL_REPORT)):
+        if store.ensure(name, schema):
+            created.append(name)
+    return created
+
+
 def store_attribution(store: TableStore, records: DataFrame) -> DataFrame:
     """Replace the stored attribution with ``records``; keep it when there are none.
 

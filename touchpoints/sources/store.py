@@ -184,6 +184,16 @@ class TableStore:
             out[name] = version
         return out
 
+    def ensure(self, name: str, schema: T.StructType) -> bool:
+        """Create ``name`` as an empty table with ``schema`` if it was never written.
+
+        Returns True when it created the table.
+        """
+        if self.latest(name) is not None:
+            return False
+        self.replace(name, self.spark.createDataFrame([], schema))
+        return True
+
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:
         """The current version of ``name``; empty with ``schema`` (or None) if absent."""
         top = self.latest(name)
