@@ -161,14 +161,16 @@ def native_credit(
     max_sessions: int | None = DEFAULT_MAX_SESSIONS,
     window_rows: int = 100_000,
     quantiles: int = 1024,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """``(conv_id, session_id, ihc)``, one row per journey row of a scored journey.
 
     Journeys with more than ``max_sessions`` rows are left out whole; ``None``
     scores every journey. Split journeys of more than ``window_rows`` rows are
-    scored with time-bucketed running sums instead of one window.
+    scored with time-bucketed running sums instead of one window. ``keep``
+    names further journey columns to carry along (e.g. ``_conv_ts``).
     """
-    out = [F.col("conversion_id").alias("conv_id"), "session_id", "ihc"]
+    out = [F.col("conversion_id").alias("conv_id"), "session_id", "ihc", *keep]
     plain = _plain_credit(parts.plain, max_sessions).select(*out)
     split = parts.split
     if max_sessions is not None:

@@ -12,7 +12,10 @@ For every increment:
    before them (one join of the earlier conversions with the new sessions).
 3. Only those conversions' journeys are rebuilt, from all rows seen so far of
    their visitors, with the batch operators; their journey rows and credit
-   rows replace the old ones (copy-on-write of the keyed tables).
+   rows replace the old ones. Both tables are kept in folders per conversion
+   day, and only the days that hold a changed conversion are rewritten; new
+   conversions and late sessions touch recent days, so an increment rewrites
+   a few day folders, not the table.
 4. The report rows whose (channel, date) key meets a new session, a new cost
    row or a changed credit row are recomputed and upserted.
 5. One commit record names every folder of the increment. State is what the
@@ -25,17 +28,19 @@ rows, whatever the cut into increments.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from touchpoints.functions.text import strip_ws
 from touchpoints.functions.timeparse import iso_date
 from touchpoints.operators import attribution as A
 from touchpoints.operators import journeys as J
 from touchpoints.operators import reporting as R
-from touchpoints.sources.store import TableStore
+from touchpoints.sources.store import TableStore, _Fs
 from touchpoints.sources.tables import (
     ATTRIBUTION,
     CHANNEL_REPORT,
@@ -43,7 +48,6 @@ from touchpoints.sources.tables import (
     SESSION_COSTS,
     SESSION_SOURCES,
 )
-from pyspark.sql import types as T
 
 LOG = "increments"
 JOURNEY_SCHEMA = T.StructType(
@@ -110,11 +114,26 @@ class IncrementalAttribution:
     def costs(self) -> DataFrame:
         return self._union("costs", SESSION_COSTS)
 
+    def _day_paths(self, key: str) -> dict[str, str]:
+        for r in reversed(self._records()):
+            if r.get(key):
+                return json.loads(r[key])
+        return {}
+
+    def _keyed(self, key: str, schema: T.StructType, days=None) -> DataFrame:
+        """A day-partitioned table, whole or only the given conversion days."""
+        paths = self._day_paths(key)
+        chosen = [p for d, p in sorted(paths.items()) if days is None or d in days]
+        with_day = T.StructType(schema.fields + [T.StructField("_day", T.DateType())])
+        if not chosen:
+            return self.spark.createDataFrame([], with_day)
+        return self.spark.read.schema(with_day).parquet(*chosen)
+
     def journeys(self) -> DataFrame:
-        return self._latest("journeys", JOURNEY_SCHEMA)
+        return self._keyed("journeys", JOURNEY_SCHEMA).drop("_day")
 
     def attribution(self) -> DataFrame:
-        return self._latest("attribution", ATTRIBUTION)
+        return self._keyed("attribution", ATTRIBUTION).drop("_day")
 
     def report(self) -> DataFrame:
         return self._latest("report", CHANNEL_REPORT).orderBy("date", "channel_name")
@@ -146,7 +165,6 @@ class IncrementalAttribution:
             return IncrementResult(False, 0)
         spark = self.spark
         prev_s, prev_c, prev_k = self.sessions(), self.conversions(), self.costs()
-        old_journeys, old_credit = self.journeys(), self.attribution()
         old_report = self.report() if self.keep_report else None
 
         s_path = self._write("sessions", new_sessions)
@@ -175,32 +193,46 @@ class IncrementalAttribution:
         changed = spark.read.parquet(changed_path)
         n_changed = changed.count()
 
-        journeys_path = credit_path = None
+        journeys_paths = self._day_paths("journeys")
+        credit_paths = self._day_paths("attribution")
+        old_changed_credit = None
+        fresh_credit = None
         if n_changed:
             c_sub = all_c.join(
                 self._small(changed, n_changed), strip_ws(F.col("conv_id")) == F.col("conversion_id"), "left_semi"
             )
+            # the conversion days the changed journeys live in; bounded by the calendar
+            days = {
+                str(r["_day"])
+                for r in J.prepare_conversions(c_sub)
+                .select(F.to_date("_conv_ts").alias("_day"))
+                .distinct()
+                .collect()
+            }
             users = c_sub.where(F.col("user_id").isNotNull()).select("user_id").distinct()
             s_sub = all_s.join(self._small(users, n_changed), "user_id", "left_semi")
             parts = J.journey_parts(s_sub, c_sub)
-            rows = J.checked_flags(parts.rows().select(*J.JOURNEY_COLUMNS))
-            credit = A.native_credit(parts, self.max_sessions)
-            keep_j = old_journeys.join(self._small(changed, n_changed), "conversion_id", "left_anti")
-            journeys_path = self._write("journeys", keep_j.unionByName(rows))
-            keep_c = old_credit.join(
-                self._small(changed.withColumnRenamed("conversion_id", "conv_id"), n_changed),
-                "conv_id",
-                "left_anti",
+            day = F.to_date("_conv_ts").alias("_day")
+            cols = J.JOURNEY_COLUMNS + [day]
+            rows = J.checked_flags(parts.plain.select(*cols).unionByName(parts.split.select(*cols)))
+            credit = A.native_credit(parts, self.max_sessions, keep=("_conv_ts",)).select(
+                "conv_id", "session_id", "ihc", day
             )
-            credit_path = self._write("attribution", keep_c.unionByName(credit))
-        new_credit = (
-            spark.read.schema(ATTRIBUTION).parquet(credit_path) if credit_path else old_credit
-        )
+            ids = self._small(changed, n_changed)
+            keep_j = self._keyed("journeys", JOURNEY_SCHEMA, days).join(ids, "conversion_id", "left_anti")
+            journeys_paths = self._rewrite_days("journeys", journeys_paths, days, keep_j.unionByName(rows))
+            old_credit_days = self._keyed("attribution", ATTRIBUTION, days)
+            cid = self._small(changed.withColumnRenamed("conversion_id", "conv_id"), n_changed)
+            keep_c = old_credit_days.join(cid, "conv_id", "left_anti")
+            credit_paths = self._rewrite_days("attribution", credit_paths, days, keep_c.unionByName(credit))
+            old_changed_credit = old_credit_days.join(cid, "conv_id", "left_semi").drop("_day")
+            fresh_credit = credit.drop("_day")
+        new_credit = self._read_keyed(credit_paths, ATTRIBUTION)
 
         report_path = None
         if self.keep_report:
             report_path = self._update_report(
-                old_report, old_credit, new_credit, changed, new_s, new_k, all_s, all_k, all_c
+                old_report, old_changed_credit, fresh_credit, new_credit, new_s, new_k, all_s, all_k, all_c
             )
 
         self.store.append_record(
@@ -210,27 +242,46 @@ class IncrementalAttribution:
                 "sessions": s_path,
                 "conversions": c_path,
                 "costs": k_path,
-                "journeys": journeys_path or self._last_path("journeys"),
-                "attribution": credit_path or self._last_path("attribution"),
+                "journeys": json.dumps(journeys_paths),
+                "attribution": json.dumps(credit_paths),
                 "report": report_path or self._last_path("report"),
             },
         )
         return IncrementResult(True, n_changed)
 
+    def _read_keyed(self, paths: dict[str, str], schema: T.StructType) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        with_day = T.StructType(schema.fields + [T.StructField("_day", T.DateType())])
+        return self.spark.read.schema(with_day).parquet(*sorted(paths.values())).drop("_day")
+
+    def _rewrite_days(
+        self, name: str, paths: dict[str, str], days: set[str], rows: DataFrame
+    ) -> dict[str, str]:
+        """Write ``rows`` (all rows of the given days) as new day folders; keep the other days."""
+        folder = self.store.new_path(name)
+        rows.withColumn("_part", F.col("_day")).write.partitionBy("_part").parquet(folder)
+        fs = _Fs(self.spark)
+        out = {d: p for d, p in paths.items() if d not in days}
+        for d in days:
+            path = f"{folder}/_part={d}"
+            if fs.exists(path):
+                out[d] = path
+        return out
+
     def _last_path(self, key: str) -> str | None:
         paths = [r[key] for r in self._records() if r.get(key)]
         return paths[-1] if paths else None
 
     def _update_report(
-        self, old_report, old_credit, new_credit, changed, new_s, new_k, all_s, all_k, all_c
+        self, old_report, old_changed_credit, fresh_credit, new_credit, new_s, new_k, all_s, all_k, all_c
     ) -> str:
         """Recompute and upsert the report rows whose key meets anything new."""
-        changed_ids = changed.withColumnRenamed("conversion_id", "conv_id")
-        moved = (
-            old_credit.join(changed_ids, "conv_id", "left_semi")
-            .unionByName(new_credit.join(changed_ids, "conv_id", "left_semi"))
-            .select("session_id")
-        )
+        moved = new_s.select("session_id")
+        if old_changed_credit is not None:
+            moved = moved.unionByName(old_changed_credit.select("session_id")).unionByName(
+                fresh_credit.select("session_id")
+            )
         if new_k is not None:
             moved = moved.unionByName(new_k.select("session_id"))
         keyed = all_s.select("session_id", "channel_name", iso_date("event_date").alias("date"))
