@@ -106,3 +106,60 @@ def test_session_time_rejects(spark):
     sessions, _, _ = frames(spark, sessions=rows)
     got = _rows(P.session_time_rejects(sessions), "session_id", "reason")
     assert got == [("s8", "missing"), ("s9", "invalid")]
+
+
+def brute_force_journeys(sessions, conversions):
+    """Pairs, sizes and closing flags by plain Python loops (valid ISO times only)."""
+    import datetime as dt
+
+    def ts(d, t):
+        try:
+            return dt.datetime.strptime(f"{d} {t}", "%Y-%m-%d %H:%M:%S")
+        except (TypeError, ValueError):
+            return None
+
+    rows = []
+    for conv_id, cu, cd, ct, rev in conversions:
+        c_ts = ts(cd, ct)
+        for sid, su, sd, st_, ch, h, c, i in sessions:
+            s_ts = ts(sd, st_)
+            if c_ts and s_ts and cu is not None and su == cu and s_ts <= c_ts:
+                rows.append((conv_id, sid, f"{sd} {st_}", ch))
+    closing = {}
+    for conv_id, sid, t, ch in rows:
+        closing[conv_id] = max(closing.get(conv_id, ("", "")), (t, sid))
+    return sorted((c, s, t, ch, int((t, s) == closing[c])) for c, s, t, ch in rows)
+
+
+def test_shared_conversion_ids_and_hot_visitors_match_brute_force(spark):
+    import random
+
+    rnd = random.Random(11)
+    sessions = [
+        (f"s{i:03d}", rnd.choice(["u1", "u1", "u1", "u2", "u3"]), "2023-09-01",
+         f"{rnd.randint(8, 17):02d}:{rnd.randint(0, 59):02d}:00", rnd.choice(["A", "B"]), 0, 0, 0)
+        for i in range(120)
+    ]
+    conversions = [
+        ("c1", "u1", "2023-09-01", "12:00:00", 1.0),
+        ("c1", "u3", "2023-09-01", "15:00:00", 1.0),  # one id, two visitors
+        ("c2", "u1", "2023-09-01", "16:00:00", 2.0),
+        ("c3", "u2", "2023-09-01", "18:00:00", 3.0),
+        ("c3", "u2", "2023-09-01", "18:00:00", 3.0),  # a repeated row
+    ]
+    s_df, _, c_df = frames(spark, sessions=sessions, conversions=conversions)
+    want = brute_force_journeys(sessions, conversions)
+    for policy in (J.DEFAULT_SKEW, J.SkewPolicy(pair_rows_per_task=30, session_rows_per_task=20)):
+        got = J.build_journeys(s_df, c_df, policy=policy).collect()
+        rows = sorted(
+            (r["conversion_id"], r["session_id"], r["timestamp"], r["channel_label"], r["conversion"])
+            for r in got
+        )
+        # flags: exactly one per conversion id; the rows (without flags) match exactly
+        assert [r[:4] for r in rows] == [r[:4] for r in want]
+        per = {}
+        for r in rows:
+            per[r[0]] = per.get(r[0], 0) + r[4]
+        assert set(per.values()) == {1}
+        top = {c: max((t, s) for cc, s, t, _, _ in want if cc == c) for c in per}
+        assert all((t, s) == top[c] for c, s, t, _, f in rows if f == 1)

@@ -45,15 +45,19 @@ def _weights(df: DataFrame, w_desc: Window, first: Column) -> DataFrame:
     num = first.cast("long") * H * C + F.col("_h1") * C + closes * H
     den = F.when(F.col("_nh") > 0, F.lit(3)).otherwise(F.lit(2)).cast("long") * H * C
     upto = w_desc.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # running sum in descending order = the num of this row and all later rows;
+    # the running sum in journey order is then den - suffix + num
     return (
-        df.withColumn("_num", num)
-        .withColumn("_den", den)
-        # running sum in descending order = the num of this row and all later rows
+        df.withColumns({"_num": num, "_den": den})
         .withColumn("_suffix", F.sum("_num").over(upto))
-        .withColumn("_cum", F.col("_den") - F.col("_suffix") + F.col("_num"))
-        .withColumn(
-            "ihc",
-            F.expr("((10000 * _cum) div _den - (10000 * (_cum - _num)) div _den) / 10000D"),
+        .withColumns(
+            {
+                "_cum": F.col("_den") - F.col("_suffix") + F.col("_num"),
+                "ihc": F.expr(
+                    "((10000 * (_den - _suffix + _num)) div _den"
+                    " - (10000 * (_den - _suffix)) div _den) / 10000D"
+                ),
+            }
         )
     )
 
@@ -87,10 +91,12 @@ def _split_credit(split: DataFrame, max_sessions: int | None) -> DataFrame:
         split = split.where(F.col("session_count") <= max_sessions)
     w = Window.partitionBy("conversion_id").orderBy(*_desc_order(), F.desc("conversion"))
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    df = (
-        split.withColumn("_nh", F.sum("_h1").over(whole))
-        .withColumn("_nc", F.sum("_c1").over(whole))
-        .withColumn("_pos", F.row_number().over(w))
+    df = split.withColumns(
+        {
+            "_nh": F.sum("_h1").over(whole),
+            "_nc": F.sum("_c1").over(whole),
+            "_pos": F.row_number().over(w),
+        }
     )
     return _weights(df, w, F.col("_pos") == F.col("session_count"))
 

@@ -21,8 +21,11 @@ Plan, and why it scales:
   ``(user_id, salt, conversion_id)``: no second shuffle of the journey rows.
 * Only "split" conversions, whose rows span several partitions (those of hot
   visitors, or a conversion id shared by two visitors), take an extra step:
-  a small aggregate finds each one's closing row and size, and is broadcast
-  back after a size check.
+  a small aggregate finds each one's closing row and size and is joined back
+  (adaptive execution broadcasts it when it turns out small).
+* Hot visitors and shared conversion ids are found in one small job; each
+  list is collected and broadcast only up to ``broadcast_rows`` entries, and
+  stays distributed beyond.
 """
 
 from __future__ import annotations
@@ -63,21 +66,18 @@ class SkewPolicy:
     pair_rows_per_task:    journey rows one join task should produce at most.
     session_rows_per_task: sessions of one visitor one task should hold at most.
     broadcast_rows:        largest key table (hot visitors, split conversions)
-                           that is broadcast; larger ones are shuffle-joined.
+                           that is collected and broadcast; larger ones stay
+                           distributed and are shuffle-joined.
     """
 
     pair_rows_per_task: int = 2_000_000
     session_rows_per_task: int = 2_000_000
-    broadcast_rows: int = 500_000
+    broadcast_rows: int = 200_000
 
 
 DEFAULT_SKEW = SkewPolicy()
 
 
-def _maybe_broadcast(df: DataFrame, rows: int, policy: SkewPolicy) -> DataFrame:
-    return F.broadcast(df) if rows <= policy.broadcast_rows else df
-
-
 def prepare_conversions(
     conversions: DataFrame, start_date=None, end_date=None
 ) -> DataFrame:
@@ -209,13 +209,16 @@ def _local_window(df: DataFrame) -> DataFrame:
     """Per-group rank, size and engagement counts, in one sorted pass."""
     w = Window.partitionBy(*_GROUP).orderBy(*_desc_order())
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        df.withColumn("_h1", _indicator("holder_engagement"))
-        .withColumn("_c1", _indicator("closer_engagement"))
-        .withColumn("_rank", F.row_number().over(w))
-        .withColumn("_count", F.count(F.lit(1)).over(whole))
-        .withColumn("_nh", F.sum("_h1").over(whole))
-        .withColumn("_nc", F.sum("_c1").over(whole))
+    flagged = df.withColumns(
+        {"_h1": _indicator("holder_engagement"), "_c1": _indicator("closer_engagement")}
+    )
+    return flagged.withColumns(
+        {
+            "_rank": F.row_number().over(w),
+            "_count": F.count(F.lit(1)).over(whole),
+            "_nh": F.sum("_h1").over(whole),
+            "_nc": F.sum("_c1").over(whole),
+        }
     )
 
 
@@ -236,17 +239,39 @@ def journey_parts(
 
     spark = conversions.sparkSession
 
-    # Hot visitors: at most ``broadcast_rows`` of them travel as a small local
-    # table (no second pass over the inputs); beyond that they stay distributed.
-    hot_rows = (
-        hot_visitors(conversions, sessions, policy).limit(policy.broadcast_rows + 1).collect()
+    # One small job finds both key lists: hot visitors, and conversion ids
+    # shared by several visitors. Up to ``broadcast_rows`` of each travel as
+    # small local tables; beyond that they stay distributed.
+    cap = policy.broadcast_rows + 1
+    hot_df = hot_visitors(conversions, sessions, policy)
+    shared_df = (
+        conv.groupBy("conversion_id")
+        .agg((F.min("user_id") != F.max("user_id")).alias("_shared"))
+        .where("_shared")
+        .select("conversion_id")
     )
-    if len(hot_rows) > policy.broadcast_rows:
-        hot = hot_visitors(conversions, sessions, policy)
-    elif hot_rows:
-        hot = F.broadcast(spark.createDataFrame(hot_rows, "user_id string, _n_salt int"))
-    else:
-        hot = None
+    found = (
+        hot_df.select(F.lit("hot").alias("_k"), F.col("user_id").alias("_id"), "_n_salt")
+        .limit(cap)
+        .unionByName(
+            shared_df.select(
+                F.lit("shared").alias("_k"),
+                F.col("conversion_id").alias("_id"),
+                F.lit(None).cast("int").alias("_n_salt"),
+            ).limit(cap)
+        )
+        .collect()
+    )
+    hot_rows = [(r["_id"], r["_n_salt"]) for r in found if r["_k"] == "hot"]
+    shared_rows = [(r["_id"],) for r in found if r["_k"] == "shared"]
+
+    def small_or_distributed(rows, schema, distributed):
+        if len(rows) > policy.broadcast_rows:
+            return distributed
+        return F.broadcast(spark.createDataFrame(rows, schema)) if rows else None
+
+    hot = small_or_distributed(hot_rows, "user_id string, _n_salt int", hot_df)
+    shared = small_or_distributed(shared_rows, "conversion_id string", shared_df)
 
     if hot is not None:
         sess = sess.join(hot, "user_id", "left").withColumn(
@@ -255,50 +280,42 @@ def journey_parts(
                 F.pmod(F.xxhash64(*sess.columns), F.col("_n_salt")).cast("int")
             ),
         ).drop("_n_salt")
-        conv = conv.join(hot, "user_id", "left").withColumn(
-            "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_n_salt"), F.lit(1)) - 1))
-        )
-        spread = conv.groupBy("conversion_id").agg(
-            (F.max("_n_salt").isNotNull() | (F.min("user_id") != F.max("user_id"))).alias("_spread")
-        )
-        conv = conv.drop("_n_salt")
+        conv = conv.join(hot, "user_id", "left").withColumns(
+            {
+                "_salt": F.explode(
+                    F.sequence(F.lit(0), F.coalesce(F.col("_n_salt"), F.lit(1)) - 1)
+                ),
+                "_split": F.col("_n_salt").isNotNull(),
+            }
+        ).drop("_n_salt")
         keys = ["user_id", "_salt"]
     else:
-        conv = conv.withColumn("_salt", F.lit(0))
-        spread = conv.groupBy("conversion_id").agg(
-            (F.min("user_id") != F.max("user_id")).alias("_spread")
-        )
+        conv = conv.withColumns({"_salt": F.lit(0), "_split": F.lit(False)})
         keys = ["user_id"]
+    if shared is not None:
+        conv = conv.join(shared.withColumn("_shared", F.lit(True)), "conversion_id", "left")
+        conv = conv.withColumn("_split", F.col("_split") | F.col("_shared").isNotNull()).drop(
+            "_shared"
+        )
 
     # Shuffle the sessions (the inputs), not the journey rows: whichever join
     # Spark picks keeps this partitioning, and the per-journey windows reuse it.
     # Text is stripped after the shuffle, spread over its partitions.
     sess = strip_session_text(sess.repartition(*keys))
 
-    split_rows = (
-        spread.where("_spread").select("conversion_id").limit(policy.broadcast_rows + 1).collect()
-    )
-    n_split = len(split_rows)
-    if n_split > policy.broadcast_rows:
-        split_ids = spread.where("_spread").select("conversion_id")
-    elif n_split:
-        split_ids = F.broadcast(spark.createDataFrame(split_rows, "conversion_id string"))
-    if n_split:
-        marked = conv.join(
-            split_ids.withColumn("_split", F.lit(True)), "conversion_id", "left"
-        ).withColumn("_split", F.coalesce("_split", F.lit(False)))
-        conv_plain = marked.where(~F.col("_split")).drop("_split")
-        conv_split = marked.where(F.col("_split")).drop("_split")
+    # A conversion is split when its rows span several (visitor, salt) groups.
+    if hot is None and shared is None:
+        conv_plain, conv_split = conv.drop("_split"), conv.drop("_split").limit(0)
     else:
-        conv_plain, conv_split = conv, conv.limit(0)
+        conv_plain = conv.where(~F.col("_split")).drop("_split")
+        conv_split = conv.where(F.col("_split")).drop("_split")
 
     def pair(c: DataFrame) -> DataFrame:
         joined = c.join(sess, keys).where(pairs_in_time())
         return checked_flags(joined)
 
-    plain = _local_window(pair(conv_plain))
-    plain = plain.withColumn("conversion", (F.col("_rank") == 1).cast("int")).withColumn(
-        "session_count", F.col("_count")
+    plain = _local_window(pair(conv_plain)).withColumns(
+        {"conversion": (F.col("_rank") == 1).cast("int"), "session_count": F.col("_count")}
     )
 
     split_pairs = _local_window(pair(conv_split))
@@ -311,7 +328,8 @@ def journey_parts(
             F.count(F.lit(1)).alias("session_count"),
         )
     )
-    split = split_pairs.join(_maybe_broadcast(tops, n_split, policy), "conversion_id").withColumn(
+    # one row per split conversion; AQE broadcasts it when it turns out small
+    split = split_pairs.join(tops, "conversion_id").withColumn(
         "conversion",
         (
             (F.col("_rank") == 1)
