@@ -106,7 +106,7 @@ def report_from_store(store: TableStore, inputs: Inputs, cost_mode: str = "per_a
 def export_report(store: TableStore) -> tuple[DataFrame, str | None]:
     """Read the stored report back, add CPO and ROAS and export it as one CSV file."""
     final = R.with_ratios(store.read(REPORT_TABLE))
-    return final, store.export_csv(EXPORT_NAME, final)
+    return final, store.export_csv(EXPORT_NAME, final, store.rows(REPORT_TABLE))
 
 
 SIZES_TABLE = "journey_sizes"

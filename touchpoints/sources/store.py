@@ -67,19 +67,20 @@ class _Fs:
         fs.delete(path, True)
 
 
-def write_single_csv(df: DataFrame, path: str) -> str | None:
+def write_single_csv(df: DataFrame, path: str, rows: int | None = None) -> str | None:
     """Write ``df`` as one CSV file with a header at ``path``; nothing if empty.
 
     Values are written as they are: white space in text is kept and a null is
     an empty field. Refuses to replace an existing file. Rows are written in
     the frame's order through one task, so use it for bounded outputs such as
-    a channel-by-day report.
+    a channel-by-day report. ``rows``, when the caller knows it, saves the
+    emptiness check.
     """
     spark = df.sparkSession
     fs = _Fs(spark)
     if fs.exists(path):
         raise FileExistsError(path)
-    if df.isEmpty():
+    if rows == 0 or (rows is None and df.isEmpty()):
         return None
     parts = f"{path}.parts-{uuid.uuid4().hex[:12]}"
     (
@@ -210,18 +211,19 @@ class TableStore:
         top = self.latest(name)
         return None if top is None else int(top["rows"])
 
-    def export_csv(self, name: str, df: DataFrame) -> str | None:
+    def export_csv(self, name: str, df: DataFrame, rows: int | None = None) -> str | None:
         """Export ``df`` as one CSV file with a header; an empty frame writes nothing.
 
         Returns the committed file's path (the newest export of ``name``).
+        ``rows``, when the caller knows it, saves the emptiness check.
         """
-        if df.isEmpty():
+        if rows == 0 or (rows is None and df.isEmpty()):
             return None
         seq = _seq()
         folder = f"{self.root}/_exports/{name}/v{seq:020d}-{uuid.uuid4().hex[:8]}"
         path = f"{folder}/{name}.csv"
-        write_single_csv(df, path)
-        self._commit(f"_exports/{name}", seq, path, "csv", -1)
+        write_single_csv(df, path, rows)
+        self._commit(f"_exports/{name}", seq, path, "csv", -1 if rows is None else rows)
         return path
 
     def append_record(self, name: str, record: dict) -> None:
