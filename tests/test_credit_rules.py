@@ -114,3 +114,21 @@ def test_transport_failures_become_rows(spark):
     failures = {r["response_id"]: r["reason"] for r in RS.failed_requests(sent).collect()}
     assert failures == {5: "transport", 7: "status", 10: "transport", 14: "status"}
     assert RS.response_records(sent).count() == 10
+
+
+def test_role_shares_add_up(spark):
+    from cases import EXPECTED_JOURNEYS, frames
+
+    sessions, _, conversions = frames(spark)
+    parts = J.journey_parts(sessions, conversions)
+    shares = A.role_shares(parts).collect()
+    per_conv = defaultdict(float)
+    for r in shares:
+        per_conv[r["conv_id"]] += r["initializer"] + r["holder"] + r["closer"]
+    assert all(abs(v - 1) < 1e-12 for v in per_conv.values())
+    weights = {(c, s): w for c, s, _, w in EXPECTED_JOURNEYS}
+    for r in shares:
+        assert abs(r["initializer"] + r["holder"] + r["closer"] - weights[(r["conv_id"], r["session_id"])]) < 1e-4
+    # c1: s1 opens (1/3); s2 holds and, with no closer, closes (1/3 + 1/3)
+    s2 = [r for r in shares if (r["conv_id"], r["session_id"]) == ("c1", "s2")][0]
+    assert abs(s2["holder"] - 1 / 3) < 1e-12 and abs(s2["closer"] - 1 / 3) < 1e-12

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchpoints.operators import attribution as A
 from touchpoints.operators import journeys as J
@@ -78,3 +79,19 @@ def approximate_long_journey_attribution(spark: SparkSession, source_dir: str) -
     """Credit for every journey: exact up to 200 rows, collapsed-touchpoint credit beyond."""
     inputs = _inputs(spark, source_dir)
     return credit_with_long_journeys(J.journey_parts(inputs.sessions, inputs.conversions), 200)
+
+
+def credit_by_role(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per journey channel: native credit split into initializer, holder and closer shares.
+
+    Shows which channels open journeys, which keep them going and which close
+    them; the three columns add up to the channel's credit.
+    """
+    inputs = _inputs(spark, source_dir)
+    shares = A.role_shares(J.journey_parts(inputs.sessions, inputs.conversions))
+    return (
+        shares.groupBy("channel_label")
+        .agg(*[F.sum(c).alias(c) for c in ("initializer", "holder", "closer")])
+        .withColumn("credit", F.col("initializer") + F.col("holder") + F.col("closer"))
+        .orderBy("channel_label")
+    )

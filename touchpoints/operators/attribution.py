@@ -42,13 +42,19 @@ def _weights(df: DataFrame, w_desc: Window, first: Column) -> DataFrame:
     H = F.greatest(F.col("_nh"), F.lit(1)).cast("long")
     C = F.greatest(F.col("_nc"), F.lit(1)).cast("long")
     closes = F.when(F.col("_nc") > 0, F.col("_c1")).otherwise(F.col("conversion").cast("long"))
-    num = first.cast("long") * H * C + F.col("_h1") * C + closes * H
     den = F.when(F.col("_nh") > 0, F.lit(3)).otherwise(F.lit(2)).cast("long") * H * C
     upto = w_desc.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # the three role terms of num, kept for role reports
+    roles = {
+        "_init": first.cast("long") * H * C,
+        "_hold": F.col("_h1") * C,
+        "_close": closes * H,
+    }
     # running sum in descending order = the num of this row and all later rows;
     # the running sum in journey order is then den - suffix + num
     return (
-        df.withColumns({"_num": num, "_den": den})
+        df.withColumns({**roles, "_den": den})
+        .withColumn("_num", F.col("_init") + F.col("_hold") + F.col("_close"))
         .withColumn("_suffix", F.sum("_num").over(upto))
         .withColumns(
             {
@@ -141,9 +147,14 @@ def _long_split_credit(split: DataFrame, quantiles: int, accuracy: int) -> DataF
     rows = rows.withColumn(
         "_is_first", (is_first & (F.row_number().over(in_bucket) == 1)).cast("long")
     )
-    rows = rows.withColumn("_num", F.col("_is_first") * H * C + F.col("_h1") * C + closes * H).withColumn(
-        "_den", F.when(F.col("_nh") > 0, F.lit(3)).otherwise(F.lit(2)).cast("long") * H * C
-    )
+    rows = rows.withColumns(
+        {
+            "_init": F.col("_is_first") * H * C,
+            "_hold": F.col("_h1") * C,
+            "_close": closes * H,
+            "_den": F.when(F.col("_nh") > 0, F.lit(3)).otherwise(F.lit(2)).cast("long") * H * C,
+        }
+    ).withColumn("_num", F.col("_init") + F.col("_hold") + F.col("_close"))
     totals = rows.groupBy("conversion_id", "_bucket").agg(F.sum("_num").alias("_total"))
     before = Window.partitionBy("conversion_id").orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1
@@ -162,6 +173,21 @@ def _long_split_credit(split: DataFrame, quantiles: int, accuracy: int) -> DataF
     )
 
 
+def _scored_frames(
+    parts: JourneyParts, max_sessions: int | None, window_rows: int, quantiles: int
+) -> list[DataFrame]:
+    """Scored journey rows of every kind of journey, all columns kept."""
+    frames = [_plain_credit(parts.plain, max_sessions)]
+    split = parts.split
+    if max_sessions is not None:
+        split = split.where(F.col("session_count") <= max_sessions)
+    frames.append(_split_credit(split.where(F.col("session_count") <= window_rows), None))
+    if max_sessions is None or max_sessions > window_rows:
+        long = split.where(F.col("session_count") > window_rows)
+        frames.append(_long_split_credit(long, quantiles, 10_000))
+    return frames
+
+
 def native_credit(
     parts: JourneyParts,
     max_sessions: int | None = DEFAULT_MAX_SESSIONS,
@@ -177,13 +203,35 @@ def native_credit(
     names further journey columns to carry along (e.g. ``_conv_ts``).
     """
     out = [F.col("conversion_id").alias("conv_id"), "session_id", "ihc", *keep]
-    plain = _plain_credit(parts.plain, max_sessions).select(*out)
-    split = parts.split
-    if max_sessions is not None:
-        split = split.where(F.col("session_count") <= max_sessions)
-    short = _split_credit(split.where(F.col("session_count") <= window_rows), None).select(*out)
-    credit = plain.unionByName(short)
-    if max_sessions is None or max_sessions > window_rows:
-        long = split.where(F.col("session_count") > window_rows)
-        credit = credit.unionByName(_long_split_credit(long, quantiles, 10_000).select(*out))
+    frames = [f.select(*out) for f in _scored_frames(parts, max_sessions, window_rows, quantiles)]
+    credit = frames[0]
+    for f in frames[1:]:
+        credit = credit.unionByName(f)
     return credit
+
+
+def role_shares(
+    parts: JourneyParts,
+    max_sessions: int | None = DEFAULT_MAX_SESSIONS,
+    window_rows: int = 100_000,
+    quantiles: int = 1024,
+) -> DataFrame:
+    """Each scored journey row's share of its conversion per role, unrounded.
+
+    ``(conv_id, session_id, channel_label, initializer, holder, closer)``; the
+    three shares of a conversion's rows add up to 1, and a row's three shares
+    add up to its weight before the four-decimal rounding of ``ihc``.
+    """
+    out = [
+        F.col("conversion_id").alias("conv_id"),
+        "session_id",
+        "channel_label",
+        (F.col("_init") / F.col("_den")).alias("initializer"),
+        (F.col("_hold") / F.col("_den")).alias("holder"),
+        (F.col("_close") / F.col("_den")).alias("closer"),
+    ]
+    frames = [f.select(*out) for f in _scored_frames(parts, max_sessions, window_rows, quantiles)]
+    shares = frames[0]
+    for f in frames[1:]:
+        shares = shares.unionByName(f)
+    return shares
