@@ -50,8 +50,11 @@ def batched_journey_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def request_payload_archive(spark: SparkSession, source_dir: str) -> DataFrame:
     """Archive the JSON request body of every batch, numbered from 1, before sending."""
-    parts = _parts(spark, source_dir)
-    bodies = PL.request_bodies(parts.rows(), _assignment(spark, parts, 200, 100))
-    store = TableStore(spark, new_workspace(spark, "request-archive"))
-    store.replace(RUN.ARCHIVE_TABLE, bodies)
+    parts = _parts(spark, source_dir).persist()
+    try:
+        bodies = PL.request_bodies(parts.rows(), _assignment(spark, parts, 200, 100))
+        store = TableStore(spark, new_workspace(spark, "request-archive"))
+        store.replace(RUN.ARCHIVE_TABLE, bodies)
+    finally:
+        parts.unpersist()
     return store.read(RUN.ARCHIVE_TABLE)

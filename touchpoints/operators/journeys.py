@@ -33,6 +33,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -180,6 +181,20 @@ class JourneyParts:
     split: DataFrame
     split_sizes: DataFrame
 
+    def persist(self) -> "JourneyParts":
+        """Keep the journey rows for several jobs (memory, spilling to disk).
+
+        For runs that read the journeys more than once (sizes, then request
+        bodies); lost blocks are recomputed from the plan.
+        """
+        self.plain.persist(StorageLevel.MEMORY_AND_DISK)
+        self.split.persist(StorageLevel.MEMORY_AND_DISK)
+        return self
+
+    def unpersist(self) -> None:
+        self.plain.unpersist()
+        self.split.unpersist()
+
     def rows(self) -> DataFrame:
         cols = JOURNEY_COLUMNS + ["session_count"]
         return self.plain.select(*cols).unionByName(self.split.select(*cols))

@@ -224,10 +224,13 @@ def run_from_responses(
         raise ValueError("run_from_responses needs the score_responses input")
     parse_bound(start_date, "start_date")
     parse_bound(end_date, "end_date")
-    parts = J.journey_parts(inputs.sessions, inputs.conversions, start_date, end_date)
-    store.replace(SIZES_TABLE, P.journey_sizes(parts))
-    assignment = B.assign_batches(store.read(SIZES_TABLE), max_sessions, max_conversions)
-    store.replace(ARCHIVE_TABLE, PL.request_bodies(parts.rows(), assignment))
+    parts = J.journey_parts(inputs.sessions, inputs.conversions, start_date, end_date).persist()
+    try:
+        store.replace(SIZES_TABLE, P.journey_sizes(parts))
+        assignment = B.assign_batches(store.read(SIZES_TABLE), max_sessions, max_conversions)
+        store.replace(ARCHIVE_TABLE, PL.request_bodies(parts.rows(), assignment))
+    finally:
+        parts.unpersist()
     store.replace(FAILURES_TABLE, RS.failed_requests(inputs.responses))
     before = store.latest(ATTRIBUTION_TABLE)
     store_attribution(store, RS.response_records(inputs.responses))
