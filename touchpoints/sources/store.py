@@ -3,13 +3,15 @@
 A stored table is a folder of immutable versions plus a commit log::
 
     <root>/<table>/v<seq>-<id>/        Parquet files of one version
-    <root>/<table>/_log/<seq>-<id>/    one JSON commit record for it
+    <root>/<table>/_log/<seq>-<id>.json  one commit record for it
 
-"Replace" writes a new version, then its commit record. Readers take the
-newest committed version, so a run stopped in the middle of a write leaves
-nothing visible, and a restarted run simply commits a newer version. Both
-writes go through Spark's output committer, so they work on any file system
-Spark can write (HDFS, object stores, local disk).
+"Replace" writes a new version through Spark's output committer, then its
+commit record: one small JSON file written under a hidden name and renamed
+into place. Readers take the newest committed version, so a run stopped in
+the middle of a write leaves nothing visible, and a restarted run simply
+commits a newer version. Records go through the Hadoop file-system API, so
+they work wherever Spark writes (HDFS, object stores, local disk) and cost no
+Spark job.
 
 Old versions are kept; the library never deletes a version it did not write
 in the same run.
@@ -17,6 +19,7 @@ in the same run.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
@@ -24,16 +27,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("seq", T.LongType()),
-        T.StructField("version", T.StringType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("rows", T.LongType()),
-    ]
-)
-
-
 def _seq() -> int:
     return time.time_ns()
 
@@ -44,6 +37,7 @@ class _Fs:
     def __init__(self, spark: SparkSession):
         jvm = spark.sparkContext._jvm
         self._path = jvm.org.apache.hadoop.fs.Path
+        self._io = jvm.org.apache.commons.io.IOUtils
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
     def _fs(self, p: str):
@@ -66,6 +60,36 @@ class _Fs:
         path, fs = self._fs(p)
         fs.delete(path, True)
 
+    def list_names(self, p: str) -> list[str]:
+        path, fs = self._fs(p)
+        if not fs.exists(path):
+            return []
+        return sorted(str(s.getPath().getName()) for s in fs.listStatus(path))
+
+    def write_text(self, p: str, text: str) -> None:
+        """Write a small file so that it appears whole or not at all.
+
+        It is written under a hidden name (Spark's listings skip names that
+        start with ``_``) and renamed into place.
+        """
+        path, fs = self._fs(p)
+        tmp = self._path(path.getParent(), f"_tmp-{uuid.uuid4().hex}-{path.getName()}")
+        out = fs.create(tmp, False)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+        if not fs.rename(tmp, path):
+            raise RuntimeError(f"could not commit {p}")
+
+    def read_text(self, p: str) -> str:
+        path, fs = self._fs(p)
+        stream = fs.open(path)
+        try:
+            return str(self._io.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
 
 def write_single_csv(df: DataFrame, path: str, rows: int | None = None) -> str | None:
     """Write ``df`` as one CSV file with a header at ``path``; nothing if empty.
@@ -115,9 +139,20 @@ class TableStore:
         return f"{self.root}/{name}/_log"
 
     def _commit(self, name: str, seq: int, version: str, kind: str, rows: int) -> None:
-        record = self.spark.createDataFrame([(seq, version, kind, rows)], _LOG_SCHEMA)
-        record.coalesce(1).write.json(f"{self._log(name)}/{seq:020d}-{uuid.uuid4().hex[:8]}")
-        self._latest[name] = {"seq": seq, "version": version, "kind": kind, "rows": rows}
+        record = {"seq": seq, "version": version, "kind": kind, "rows": rows}
+        self._write_record(name, record)
+        self._latest[name] = record
+
+    def _write_record(self, name: str, record: dict) -> None:
+        # one small JSON file per commit, named by sequence so names sort in order
+        path = f"{self._log(name)}/{int(record['seq']):020d}-{uuid.uuid4().hex[:8]}.json"
+        _Fs(self.spark).write_text(path, json.dumps(record))
+
+    def _read_records(self, name: str) -> list[dict]:
+        fs = _Fs(self.spark)
+        log = self._log(name)
+        names = [n for n in fs.list_names(log) if n.endswith(".json") and not n.startswith("_")]
+        return [json.loads(fs.read_text(f"{log}/{n}")) for n in names]
 
     def latest(self, name: str) -> dict | None:
         """The newest commit record of ``name``, or None if never written.
@@ -130,11 +165,10 @@ class TableStore:
         return self._latest[name]
 
     def _read_latest(self, name: str) -> dict | None:
-        if not _Fs(self.spark).exists(self._log(name)):
-            return None
-        log = self.spark.read.schema(_LOG_SCHEMA).json(f"{self._log(name)}/*")
-        top = log.orderBy(F.desc("seq")).limit(1).collect()
-        return top[0].asDict() if top else None
+        fs = _Fs(self.spark)
+        log = self._log(name)
+        names = [n for n in fs.list_names(log) if n.endswith(".json") and not n.startswith("_")]
+        return json.loads(fs.read_text(f"{log}/{names[-1]}")) if names else None
 
     def replace(self, name: str, df: DataFrame, keep_if_empty: bool = False) -> str | None:
         """Write ``df`` as the new current version of ``name``; returns its path.
@@ -228,15 +262,8 @@ class TableStore:
 
     def append_record(self, name: str, record: dict) -> None:
         """Commit one small JSON record to the log ``name`` (e.g. an increment's paths)."""
-        seq = _seq()
-        payload = {"seq": seq, **{k: (None if v is None else str(v)) for k, v in record.items()}}
-        schema = T.StructType([T.StructField("seq", T.LongType())] + [
-            T.StructField(k, T.StringType()) for k in payload if k != "seq"
-        ])
-        row = tuple(payload[f.name] for f in schema.fields)
-        self.spark.createDataFrame([row], schema).coalesce(1).write.json(
-            f"{self._log(name)}/{seq:020d}-{uuid.uuid4().hex[:8]}"
-        )
+        payload = {"seq": _seq(), **{k: (None if v is None else str(v)) for k, v in record.items()}}
+        self._write_record(name, payload)
         if name in self._records:
             self._records[name].append(payload)
 
@@ -247,11 +274,7 @@ class TableStore:
         it stays small enough to read on the driver.
         """
         if name not in self._records:
-            if not _Fs(self.spark).exists(self._log(name)):
-                self._records[name] = []
-            else:
-                log = self.spark.read.json(f"{self._log(name)}/*")
-                self._records[name] = [r.asDict() for r in log.orderBy("seq").collect()]
+            self._records[name] = self._read_records(name)
         return list(self._records[name])
 
     def new_path(self, name: str) -> str:
