@@ -6,7 +6,7 @@ import pytest
 
 from compare import assert_same_rows
 from touchpoints.jobs import batches, checks, journeys, reports, runs, streams
-from touchpoints.jobs import reference_sql as S
+from touchpoints.jobs import result_sql as S
 
 CASES = [
     (journeys.customer_journeys, S.CUSTOMER_JOURNEYS_SQL),
