@@ -193,7 +193,9 @@ def run_native(
     _warn_on_sums(store)
     report_from_store(store, inputs)
     final, path = export_report(store)
-    store.replace(SUMMARY_TABLE, _summary(spark, inputs, store, max_sessions, B.DEFAULT_MAX_CONVERSIONS))
+    store.replace(
+        SUMMARY_TABLE, _summary(spark, inputs, store, max_sessions, B.DEFAULT_MAX_CONVERSIONS), count=False
+    )
     after = store.latest(ATTRIBUTION_TABLE)
     return RunResult(final, path, store.read(SUMMARY_TABLE), after != before)
 
@@ -226,16 +228,18 @@ def run_from_responses(
     parse_bound(end_date, "end_date")
     parts = J.journey_parts(inputs.sessions, inputs.conversions, start_date, end_date).persist()
     try:
-        store.replace(SIZES_TABLE, P.journey_sizes(parts))
+        store.replace(SIZES_TABLE, P.journey_sizes(parts), count=False)
         assignment = B.assign_batches(store.read(SIZES_TABLE), max_sessions, max_conversions)
-        store.replace(ARCHIVE_TABLE, PL.request_bodies(parts.rows(), assignment))
+        store.replace(ARCHIVE_TABLE, PL.request_bodies(parts.rows(), assignment), count=False)
     finally:
         parts.unpersist()
-    store.replace(FAILURES_TABLE, RS.failed_requests(inputs.responses))
+    store.replace(FAILURES_TABLE, RS.failed_requests(inputs.responses), count=False)
     before = store.latest(ATTRIBUTION_TABLE)
     store_attribution(store, RS.response_records(inputs.responses))
     report_from_store(store, inputs)
     final, path = export_report(store)
-    store.replace(SUMMARY_TABLE, _summary(spark, inputs, store, max_sessions, max_conversions))
+    store.replace(
+        SUMMARY_TABLE, _summary(spark, inputs, store, max_sessions, max_conversions), count=False
+    )
     after = store.latest(ATTRIBUTION_TABLE)
     return RunResult(final, path, store.read(SUMMARY_TABLE), after != before)

@@ -170,16 +170,19 @@ class TableStore:
         names = [n for n in fs.list_names(log) if n.endswith(".json") and not n.startswith("_")]
         return json.loads(fs.read_text(f"{log}/{names[-1]}")) if names else None
 
-    def replace(self, name: str, df: DataFrame, keep_if_empty: bool = False) -> str | None:
+    def replace(
+        self, name: str, df: DataFrame, keep_if_empty: bool = False, count: bool = True
+    ) -> str | None:
         """Write ``df`` as the new current version of ``name``; returns its path.
 
         With ``keep_if_empty``, an empty ``df`` commits nothing: the current
-        version stays as it was and None is returned.
+        version stays as it was and None is returned. ``count=False`` skips
+        recording the row count (one small job) when nobody needs it.
         """
         seq = _seq()
         version = f"{self.root}/{name}/v{seq:020d}-{uuid.uuid4().hex[:8]}"
         df.write.parquet(version)
-        rows = self.spark.read.parquet(version).count()
+        rows = self.spark.read.parquet(version).count() if (count or keep_if_empty) else -1
         if rows == 0 and keep_if_empty:
             _Fs(self.spark).delete_tree(version)  # written above, in this run, never committed
             return None
