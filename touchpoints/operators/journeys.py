@@ -101,27 +101,35 @@ def prepare_sessions(
 ) -> DataFrame:
     """Sessions that can pair: with a visitor and (``valid_only``) a readable time.
 
-    With ``strip_text=False`` the raw ``session_id``, ``event_date``,
-    ``event_time`` and ``channel_name`` are kept for ``strip_session_text``.
-    With ``valid_only=False`` rows without a time are kept (``_session_ts``
-    null); the journey join then rejects them through ``pairs_in_time``, so
-    the time is parsed once per row instead of once for a filter and again
-    for the column.
+    With ``valid_only=False`` nothing is parsed yet: the raw ``session_id``,
+    ``event_date``, ``event_time`` and ``channel_name`` are kept, and
+    ``journey_session_columns`` adds the time and the journey text later --
+    after the session shuffle, so the parsing is spread over its partitions.
+    The journey join rejects rows without a time through ``pairs_in_time``.
     """
-    prepared = sessions.select(
+    raw = sessions.select(
         "user_id",
         "session_id",
         "event_date",
         "event_time",
         "channel_name",
         *FLAG_COLUMNS,
-        event_time("event_date", "event_time").alias("_session_ts"),
     ).where(F.col("user_id").isNotNull())
-    if valid_only:
-        prepared = prepared.where(F.col("_session_ts").isNotNull())
+    if not valid_only:
+        return raw
+    prepared = raw.withColumn("_session_ts", event_time("event_date", "event_time")).where(
+        F.col("_session_ts").isNotNull()
+    )
     return strip_session_text(prepared) if strip_text else prepared
 
 
+def journey_session_columns(sessions: DataFrame) -> DataFrame:
+    """Add the session time and the stripped journey text to raw session rows."""
+    return strip_session_text(
+        sessions.withColumn("_session_ts", event_time("event_date", "event_time"))
+    )
+
+
 def pairs_in_time() -> Column:
     """Join condition: the session's time is at or before the conversion's.
 
@@ -315,8 +323,9 @@ def journey_parts(
 
     # Shuffle the sessions (the inputs), not the journey rows: whichever join
     # Spark picks keeps this partitioning, and the per-journey windows reuse it.
-    # Text is stripped after the shuffle, spread over its partitions.
-    sess = strip_session_text(sess.repartition(*keys))
+    # Times are parsed and text stripped after the shuffle, spread over its
+    # partitions.
+    sess = journey_session_columns(sess.repartition(*keys))
 
     # A conversion is split when its rows span several (visitor, salt) groups.
     if hot is None and shared is None:
