@@ -64,15 +64,25 @@ def credit_by_session(credit: DataFrame, conversions: DataFrame) -> DataFrame:
 def _session_rows(
     sessions: DataFrame, costs: DataFrame, credit: DataFrame, conversions: DataFrame
 ) -> DataFrame:
-    """Raw session rows with folded cost and credit, and the two multiplicities."""
+    """Raw session rows with folded cost and credit, and the two multiplicities.
+
+    Sessions are hash-partitioned by session id up front: both folded sides
+    are keyed the same way, so the joins add no further shuffle, and the date
+    is parsed after the shuffle, spread over its partitions.
+    """
     rows = (
-        sessions.select("session_id", "channel_name", iso_date("event_date").alias("date"))
+        sessions.select("session_id", "channel_name", "event_date")
+        .repartition("session_id")
         .join(cost_by_session(costs), "session_id", "left")
         .join(credit_by_session(credit, conversions), "session_id", "left")
     )
-    return rows.withColumn(
-        "_m1", F.greatest(F.coalesce(F.col("_m"), F.lit(0)), F.lit(1))
-    ).withColumn("_k1", F.greatest(F.coalesce(F.col("_k"), F.lit(0)), F.lit(1)))
+    return rows.withColumns(
+        {
+            "date": iso_date("event_date"),
+            "_m1": F.greatest(F.coalesce(F.col("_m"), F.lit(0)), F.lit(1)),
+            "_k1": F.greatest(F.coalesce(F.col("_k"), F.lit(0)), F.lit(1)),
+        }
+    )
 
 
 def _zero(c: str) -> F.Column:
