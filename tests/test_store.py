@@ -76,3 +76,14 @@ def test_ensure_creates_empty_tables_once(spark):
     assert ensure_tables(store) == [ATTRIBUTION_TABLE, REPORT_TABLE]
     assert store.read(ATTRIBUTION_TABLE).count() == 0
     assert ensure_tables(store) == []
+
+
+def test_typed_read_fails_on_a_missing_column(spark):
+    from touchpoints.sources.tables import MissingColumnError, read_table
+
+    folder = tempfile.mkdtemp(prefix="missing-col-")
+    spark.createDataFrame([("c1", "u1", "2026-03-01", 1.0)], "conv_id string, user_id string, conv_date string, revenue double").write.parquet(
+        f"{folder}/conversions.parquet"
+    )
+    with pytest.raises(MissingColumnError, match="conv_time"):
+        read_table(spark, folder, "conversions")
