@@ -107,6 +107,17 @@ def _split_credit(split: DataFrame, max_sessions: int | None) -> DataFrame:
     return _weights(df, w, F.col("_pos") == F.col("session_count"))
 
 
+def _ntz_seconds(c: str) -> Column:
+    """Seconds since 1970 of a zone-less timestamp, read field by field.
+
+    No session time zone takes part, so daylight-saving gaps cannot reorder
+    two times.
+    """
+    ts = F.col(c)
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    return days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+
 def _long_split_credit(split: DataFrame, quantiles: int, accuracy: int) -> DataFrame:
     """Native credit for long split journeys without gathering one into a task.
 
@@ -123,7 +134,7 @@ def _long_split_credit(split: DataFrame, quantiles: int, accuracy: int) -> DataF
         F.sum("_c1").alias("_nc"),
         F.min(F.struct("timestamp", "session_id", "_h1", "_c1", "conversion")).alias("_first"),
         F.percentile_approx(
-            F.unix_seconds(F.col("_session_ts").cast("timestamp")),
+            _ntz_seconds("_session_ts"),
             [i / quantiles for i in range(1, quantiles)],
             accuracy,
         ).alias("_bounds"),
@@ -133,7 +144,7 @@ def _long_split_credit(split: DataFrame, quantiles: int, accuracy: int) -> DataF
         F.size(
             F.filter(
                 "_bounds",
-                lambda b: b < F.unix_seconds(F.col("_session_ts").cast("timestamp")),
+                lambda b: b < _ntz_seconds("_session_ts"),
             )
         ),
     )
