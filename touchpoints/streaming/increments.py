@@ -184,7 +184,7 @@ class IncrementalAttribution:
         fresh = J.prepare_conversions(new_c).select("conversion_id")
         touched = (
             J.prepare_conversions(prev_c)
-            .join(J.prepare_sessions(new_s).select("user_id", "_session_ts"), "user_id")
+            .join(J.prepare_sessions(new_s, strip_text=False).select("user_id", "_session_ts"), "user_id")
             .where(F.col("_session_ts") <= F.col("_conv_ts"))
             .select("conversion_id")
         )
