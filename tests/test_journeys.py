@@ -163,3 +163,10 @@ def test_shared_conversion_ids_and_hot_visitors_match_brute_force(spark):
         assert set(per.values()) == {1}
         top = {c: max((t, s) for cc, s, t, _, _ in want if cc == c) for c in per}
         assert all((t, s) == top[c] for c, s, t, _, f in rows if f == 1)
+
+
+def test_order_journeys(spark):
+    sessions, _, conversions = frames(spark)
+    rows = J.order_journeys(J.build_journeys(sessions, conversions)).collect()
+    keys = [(r["conversion_id"], r["timestamp"], r["session_id"]) for r in rows]
+    assert keys == sorted(keys)

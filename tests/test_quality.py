@@ -42,3 +42,13 @@ def test_channel_name_variants(spark):
     sessions, _, _ = frames(spark, sessions=rows)
     got = sorted(r["channel_name"] for r in Q.channel_name_variants(sessions).collect())
     assert got == sorted(["Café", "Café", "\tcafé "])
+
+
+def test_generic_key_violations(spark):
+    df = spark.createDataFrame(
+        [("a", 1, "x"), ("a", 1, None), ("b", 2, "y"), (None, 3, "z")], "k string, n int, v string"
+    )
+    got = sorted(
+        (r["k"] or "", r["problem"], r["rows"]) for r in Q.key_violations(df, ["k"], ["k", "v"]).collect()
+    )
+    assert got == [("", "null_value", 1), ("a", "duplicate_key", 2), ("a", "null_value", 1)]
