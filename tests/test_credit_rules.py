@@ -132,3 +132,13 @@ def test_role_shares_add_up(spark):
     # c1: s1 opens (1/3); s2 holds and, with no closer, closes (1/3 + 1/3)
     s2 = [r for r in shares if (r["conv_id"], r["session_id"]) == ("c1", "s2")][0]
     assert abs(s2["holder"] - 1 / 3) < 1e-12 and abs(s2["closer"] - 1 / 3) < 1e-12
+
+
+def test_credit_by_role_totals_one_per_scored_conversion(spark, sf_small):
+    from touchpoints.jobs import reports
+
+    by_role = reports.credit_by_role(spark, sf_small).collect()
+    total = sum(r["credit"] for r in by_role)
+    scored = reports.native_attribution(spark, sf_small).select("conv_id").distinct().count()
+    assert abs(total - scored) < 1e-6
+    assert all(min(r["initializer"], r["holder"], r["closer"]) >= 0 for r in by_role)
