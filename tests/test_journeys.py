@@ -170,3 +170,20 @@ def test_order_journeys(spark):
     rows = J.order_journeys(J.build_journeys(sessions, conversions)).collect()
     keys = [(r["conversion_id"], r["timestamp"], r["session_id"]) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_size_quantiles_within_rank_error(spark, sf_small):
+    from touchpoints.sources.tables import read_table
+
+    parts = J.journey_parts(
+        read_table(spark, sf_small, "session_sources"), read_table(spark, sf_small, "conversions")
+    )
+    sizes = sorted(r["session_count"] for r in P.journey_sizes(parts).collect())
+    n = len(sizes)
+    for row in P.journey_size_quantiles(parts).collect():
+        p, v = row["percentile"], row["session_count"]
+        # ranks (1-based) that hold the value v in the sorted sizes
+        lo = sizes.index(v) + 1
+        hi = n - sizes[::-1].index(v)
+        target = p * n
+        assert lo - 0.001 * n - 1 <= target <= hi + 0.001 * n + 1, (p, v, lo, hi, target)
