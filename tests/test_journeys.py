@@ -187,3 +187,16 @@ def test_size_quantiles_within_rank_error(spark, sf_small):
         hi = n - sizes[::-1].index(v)
         target = p * n
         assert lo - 0.001 * n - 1 <= target <= hi + 0.001 * n + 1, (p, v, lo, hi, target)
+
+
+def test_summary_and_ties_on_hand_built_rows(spark):
+    sessions, _, conversions = frames(spark)
+    parts = J.journey_parts(sessions, conversions)
+    summary = {r["conversion_id"]: r for r in P.conversion_journey_summary(parts).collect()}
+    c2 = summary["c2"]
+    assert (c2["session_count"], c2["first_channel"], c2["closing_channel"]) == (3, "Search", "Search")
+    assert (c2["holder_sessions"], c2["closer_sessions"], c2["revenue"]) == (2, 1, 50.0)
+    ties = {r["conversion_id"]: (r["tied_rows"], r["closing_session"]) for r in P.tied_closing_sessions(parts).collect()}
+    assert ties == {"c3": (2, "s7")}
+    fanout = {r["session_id"]: (r["journeys"], r["rows"]) for r in P.session_journey_fanout(parts).collect()}
+    assert fanout["s1"] == (2, 2) and fanout["s3"] == (1, 1)
