@@ -200,3 +200,17 @@ def test_summary_and_ties_on_hand_built_rows(spark):
     assert ties == {"c3": (2, "s7")}
     fanout = {r["session_id"]: (r["journeys"], r["rows"]) for r in P.session_journey_fanout(parts).collect()}
     assert fanout["s1"] == (2, 2) and fanout["s3"] == (1, 1)
+
+
+def test_revenue_by_outcome_on_hand_built_rows(spark):
+    convs = CONVERSIONS_ROWS + [("c5", "u1", "2023-09-01", "n/a", 7.0)]
+    sessions, _, conversions = frames(spark, conversions=convs)
+    parts = J.journey_parts(sessions, conversions)
+    got = {r["outcome"]: (r["conversions"], r["revenue"]) for r in P.outcome_of_conversions(sessions, conversions, parts, 2).collect()}
+    # c2 has three journey rows, over the limit of 2 used here
+    assert got == {
+        "no_time": (1, 7.0),
+        "no_session": (1, 30.0),
+        "oversized": (1, 50.0),
+        "credited": (2, 180.0),
+    }
