@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchpoints.llm import grading, mixing
+from touchpoints.llm import grading, mixing, near_duplicates
 from touchpoints.llm.encoding import default_tokenizer
 from touchpoints.llm.packing import pack, token_pieces
 from touchpoints.llm.pseudonyms import pseudonymise
@@ -57,13 +57,14 @@ def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return packed_pieces(spark, table(spark, source_dir, "documents"))
 
 
-#: Names the key of this library's own pseudonyms; a deployment sets its own secret.
-KEY_SETTING = "spark.touchpoints.pseudonymKey"
+def pseudonym_key(spark: SparkSession) -> str:
+    """The secret that decides the pseudonyms, from the session; unset, a key that is no secret."""
+    return spark.conf.get("spark.touchpoints.pseudonymKey", "touchpoints")
 
 
 def pseudonymised_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with personal data replaced by linked pseudonyms of the same format."""
-    return pseudonymise(table(spark, source_dir, "documents"), spark.conf.get(KEY_SETTING, "touchpoints"))
+    return pseudonymise(table(spark, source_dir, "documents"), pseudonym_key(spark))
 
 
 #: Shares of the training tokens by language.
@@ -91,3 +92,8 @@ def document_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     return mixed(spark, documents, table(spark, source_dir, "labels")).select(
         "doc_id", "n_tokens", "domain_probabilities", "rate", mixing.copies(F.col("rate"), F.col("doc_id"), least=1).alias("copies")
     )
+
+
+def document_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The class of near duplicates of every document."""
+    return near_duplicates.classes(table(spark, source_dir, "documents"))
