@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchpoints.llm import grading, mixing, near_duplicates
+from touchpoints.llm import grading, line_rules, mixing, near_duplicates, nearest, repeated_passages
 from touchpoints.llm.encoding import default_tokenizer
 from touchpoints.llm.packing import pack, token_pieces
 from touchpoints.llm.pseudonyms import pseudonymise
@@ -97,3 +97,20 @@ def document_rates(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The class of near duplicates of every document."""
     return near_duplicates.classes(table(spark, source_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts and verdict of the quality rules for every document; its source is its host."""
+    found = line_rules.judged(table(spark, source_dir, "documents"), host="source")
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "line_chars", "line_chars_left")
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 10 nearest neighbours of every hundredth vector among all others."""
+    return nearest.search(table(spark, source_dir, "embeddings"), F.col("vec_id") % 100 == 0, neighbours=10)
+
+
+def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's words that remain once passages of earlier documents are removed, as a digest."""
+    cleaned = repeated_passages.without_repeats(table(spark, source_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", repeated_passages.digest().alias("kept_sha256"))
