@@ -63,19 +63,24 @@ class GradeModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - score[:, None], -60, 60)))
 
 
-def fit(codes: np.ndarray, bounds: np.ndarray, grades: np.ndarray, n_grades: int, *, least_texts: int = 5, least_z: float = 3.0, least_effect: float = 0.5, penalty: float = 1e-5, steps: int = 600) -> GradeModel:
+def fit(codes: np.ndarray, bounds: np.ndarray, grades: np.ndarray, n_grades: int, *, least_texts: int = 5, least_z: float = 3.0, least_effect: float = 0.75, penalty: float = 1e-5, steps: int = 600) -> GradeModel:
     """Fit by accelerated gradient descent on the likelihood of the observed grades.
 
-    Only tokens of at least `least_texts` texts whose mean grade lies `least_z`
-    standard errors and `least_effect` standard deviations off the overall mean
-    get a weight: neither chance nor a long text's many common words speak. With no ratings, every grade is equally likely.
+    Only tokens of at least `least_texts` texts get a weight, and only if their
+    share of grades above some threshold lies `least_z` standard errors and
+    `least_effect` standard deviations off the overall share: neither chance nor a
+    long text's many common words speak. With no ratings, every grade is equally
+    likely.
     """
     even = np.log(np.arange(1, n_grades) / np.arange(n_grades - 1, 0, -1))
     if not len(grades):
         return GradeModel(np.zeros(0, np.int64), np.zeros(0), even)
     tokens, codes, counts = np.unique(codes, return_inverse=True, return_counts=True)
-    off = np.bincount(codes, np.repeat(grades - grades.mean(), np.diff(bounds)), len(tokens))
-    effect = np.abs(off) / np.maximum(grades.std() * counts, 1e-9)
+    effect = np.zeros(len(tokens))
+    for cut in range(n_grades - 1):
+        above = (grades > cut).astype(float)
+        off = np.bincount(codes, np.repeat(above - above.mean(), np.diff(bounds)), len(tokens))
+        effect = np.maximum(effect, np.abs(off) / np.maximum(above.std() * counts, 1e-9))
     speaks = (counts >= least_texts) & (effect * np.sqrt(counts) >= least_z) & (effect >= least_effect)
     used = speaks[codes]
     bounds = np.concatenate([[0], np.cumsum(used)])[bounds]

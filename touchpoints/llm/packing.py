@@ -49,13 +49,14 @@ def _best_fill(lengths: np.ndarray, values: np.ndarray, capacity: int) -> dict[i
 def fractional_layout(counts: dict[int, int], capacity: int, rounds: int = 120, rate: float = 1.0) -> list[tuple[float, dict[int, int]]]:
     """Approximate solution of the configuration program: fractions of combinations that cover the lengths.
 
-    A length starts with its share of the capacity as weight. Each round adds the
+    A length starts with a weight a little above its share of the capacity if it is
+    long, so that short items are left to fill gaps. Each round adds the
     combination of the greatest total weight, as often as its scarcest length
     allows, and lowers the weights of the lengths by the share it has covered.
     """
     lengths = np.array(sorted(counts))
     needed = np.array([counts[x] for x in lengths.tolist()], float)
-    weights, covered = lengths / capacity, np.zeros(len(lengths))
+    weights, covered = (lengths / capacity) ** 1.2, np.zeros(len(lengths))
     used: dict[tuple, float] = defaultdict(float)
     for _ in range(rounds):
         open_ = covered < 1 - 1e-9
