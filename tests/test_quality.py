@@ -52,3 +52,9 @@ def test_generic_key_violations(spark):
         (r["k"] or "", r["problem"], r["rows"]) for r in Q.key_violations(df, ["k"], ["k", "v"]).collect()
     )
     assert got == [("", "null_value", 1), ("a", "duplicate_key", 2), ("a", "null_value", 1)]
+
+
+def test_weight_bounds_pass_in_any_order(spark):
+    for weights in ([0.06, 0.85, 0.08], [0.08, 0.06, 0.85], [0.85, 0.08, 0.06], [0.06, 0.87, 0.08]):
+        rows = spark.createDataFrame([("c", w) for w in weights], "conv_id string, ihc double").coalesce(1)
+        assert Q.weight_violations(rows).count() == 0

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import os
 import tempfile
@@ -87,3 +88,18 @@ def test_typed_read_fails_on_a_missing_column(spark):
     )
     with pytest.raises(MissingColumnError, match="conv_time"):
         read_table(spark, folder, "conversions")
+
+
+def test_a_writer_with_a_slow_clock_is_still_the_newest(spark, monkeypatch):
+    store = _store(spark)
+    store.replace("t", spark.createDataFrame([(1,)], "x int"))
+    monkeypatch.setattr("touchpoints.sources.store._seq", lambda: 5)
+    TableStore(spark, store.root).replace("t", spark.createDataFrame([(2,)], "x int"))
+    assert [r["x"] for r in TableStore(spark, store.root).read("t").collect()] == [2]
+
+
+def test_csv_export_doubles_quotes(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-test-"), "out.csv")
+    write_single_csv(spark.createDataFrame([('a "b", c', 1)], "name string, x int"), path)
+    with open(path, newline="") as f:
+        assert list(csv.reader(f)) == [["name", "x"], ['a "b", c', "1"]]

@@ -365,18 +365,16 @@ def journey_parts(
 
 
 def checked_flags(df: DataFrame) -> DataFrame:
-    """Fail the job when any journey row has a null engagement flag."""
-    return df.select(
-        *[
-            F.coalesce(
-                F.col(c).cast("int"),
-                F.raise_error(F.lit(f"null {c} in a customer journey row")),
-            ).alias(c)
-            if c in FLAG_COLUMNS
-            else F.col(c)
-            for c in df.columns
-        ]
-    )
+    """Fail the job when any journey row has a null engagement flag.
+
+    The check is a filter, so it runs whichever columns are read later. Its
+    message names the conversion, which keeps it above the journey join:
+    sessions outside every journey may lack flags.
+    """
+    missing = F.greatest(*(F.col(c).isNull() for c in FLAG_COLUMNS))
+    message = F.concat(F.lit("null engagement flag in the journey of "), F.coalesce("conversion_id", F.lit("null")))
+    checked = df.where(F.when(missing, F.raise_error(message).cast("boolean")).otherwise(True))
+    return checked.withColumns({c: F.col(c).cast("int") for c in FLAG_COLUMNS})
 
 
 def build_journeys(

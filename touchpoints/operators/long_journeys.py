@@ -2,9 +2,8 @@
 
 A scorer that takes at most ``max_touchpoints`` rows per journey (the
 external service takes 200) cannot score a longer journey whole. Instead of
-dropping it, the journey is collapsed into touchpoints -- one per channel and
-day, or one per channel when that is still too many -- the collapsed journey
-is scored like any other, and each touchpoint's credit is split evenly over
+dropping it, the journey is collapsed into touchpoints, one per channel and
+day, whatever its length; the collapsed journey is scored like any other, and each touchpoint's credit is split evenly over
 the sessions it stands for. A touchpoint takes its earliest timestamp, any
 holder or closer engagement of its sessions, and the closing flag if it holds
 the closing session. Weights still sum to 1 per conversion (up to float
@@ -38,27 +37,17 @@ def approximate_long_credit(parts: JourneyParts, max_touchpoints: int = 200) ->
     rows = parts.rows().where(F.col("session_count") > max_touchpoints).withColumn(
         "_day", F.substring("timestamp", 1, 10)
     )
-    by_day = _touchpoints(rows, ["channel_label", "_day"])
-    day_level = (
-        by_day.groupBy("conversion_id")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") <= max_touchpoints)
-        .select("conversion_id", F.lit(True).alias("_by_day"))
-    )
-    rows = rows.join(day_level, "conversion_id", "left").withColumn(
-        "_tp_day", F.when(F.col("_by_day"), F.col("_day"))
-    )
-    tps = _touchpoints(rows, ["channel_label", "_tp_day"])
+    tps = _touchpoints(rows, ["channel_label", "_day"])
     # a touchpoint key stands in for the session id in the scoring order
     scored = A.score_rows(
         tps.withColumn(
-            "session_id", F.concat_ws("|", "channel_label", F.coalesce("_tp_day", F.lit("")))
+            "session_id", F.concat_ws("|", "channel_label", F.coalesce("_day", F.lit("")))
         ),
         None,
     ).select(
         F.col("conversion_id").alias("_k_conv"),
         F.col("channel_label").alias("_k_channel"),
-        F.col("_tp_day").alias("_k_day"),
+        F.col("_day").alias("_k_day"),
         "_members",
         F.col("ihc").alias("_tp_ihc"),
     )
@@ -66,7 +55,7 @@ def approximate_long_credit(parts: JourneyParts, max_touchpoints: int = 200) ->
         scored,
         (F.col("conversion_id") == F.col("_k_conv"))
         & F.col("channel_label").eqNullSafe(F.col("_k_channel"))
-        & F.col("_tp_day").eqNullSafe(F.col("_k_day")),
+        & F.col("_day").eqNullSafe(F.col("_k_day")),
     )
     return joined.select(
         F.col("conversion_id").alias("conv_id"),

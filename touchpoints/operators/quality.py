@@ -155,9 +155,8 @@ def weight_sums(attribution: DataFrame) -> DataFrame:
 def weight_violations(attribution: DataFrame, tolerance: float = WEIGHT_TOLERANCE) -> DataFrame:
     """Conversions whose weights sum below ``1 - tolerance`` or above ``1 + tolerance``."""
     sums = weight_sums(attribution)
-    return sums.where(
-        (F.col("ihc_sum") < 1 - tolerance) | (F.col("ihc_sum") > 1 + tolerance)
-    ).select("conv_id", "ihc_sum")
+    off = F.round(F.abs(F.col("ihc_sum") - 1), 9)  # the order of adding must not decide at a bound
+    return sums.where(off > tolerance).select("conv_id", "ihc_sum")
 
 
 def key_violations(df: DataFrame, keys: list[str], not_null: list[str] | None = None) -> DataFrame:

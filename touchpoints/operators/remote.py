@@ -14,6 +14,7 @@ Sending is a side effect, so the responses are written once and read back
 from __future__ import annotations
 
 import urllib.error
+import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
@@ -40,7 +41,7 @@ class HttpTransport:
     timeout: float = 60.0
 
     def __call__(self, batch_id: int, body: str, **_: object) -> tuple:
-        query = "&".join(f"{k}={v}" for k, v in self.params.items())
+        query = urllib.parse.urlencode(self.params)
         target = f"{self.url}?{query}" if query else self.url
         req = urllib.request.Request(
             target,

@@ -26,11 +26,18 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["response_id"])
 
 
+def _parsed_body() -> F.Column:
+    """The body as JSON, or null: text after the first value makes it invalid."""
+    listed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
+    alone = F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1
+    return F.when(alone, F.try_parse_json("body"))
+
+
 def _failure_reason() -> F.Column:
     return (
         F.when(F.col("status_code").isNull(), F.lit("transport"))
         .when(F.col("status_code") != 200, F.lit("status"))
-        .when(F.try_parse_json("body").isNull(), F.lit("malformed"))
+        .when(_parsed_body().isNull(), F.lit("malformed"))
     )
 
 
@@ -44,7 +51,7 @@ def response_records(responses: DataFrame, deduplicate: bool = True) -> DataFram
     src = distinct_responses(responses) if deduplicate else responses
     parsed = src.where(F.col("status_code") == 200).select(
         "response_id",
-        F.try_variant_get(F.try_parse_json("body"), "$.value", "array<variant>").alias("_arr"),
+        F.try_variant_get(_parsed_body(), "$.value", "array<variant>").alias("_arr"),
     )
     e = F.col("_e")
     return parsed.select("response_id", F.explode("_arr").alias("_e")).select(

@@ -181,15 +181,13 @@ def run_native(
     """The whole job with the native scorer, for conversions dated in the range."""
     parse_bound(start_date, "start_date")  # fail before anything is written
     parse_bound(end_date, "end_date")
+    ensure_tables(store)
     parts = J.journey_parts(inputs.sessions, inputs.conversions, start_date, end_date, policy)
     before = store.latest(ATTRIBUTION_TABLE)
     # credit and journey sizes in one job: the session shuffle is shared
-    written = store.replace_many(
-        {ATTRIBUTION_TABLE: A.native_credit(parts, max_sessions), SIZES_TABLE: P.journey_sizes(parts)},
-        keep_if_empty={ATTRIBUTION_TABLE},
+    store.replace_many(
+        {ATTRIBUTION_TABLE: A.native_credit(parts, max_sessions), SIZES_TABLE: P.journey_sizes(parts)}
     )
-    if written[ATTRIBUTION_TABLE] is None:
-        log.warning("no attribution records: the stored attribution table is left as it was")
     _warn_on_sums(store)
     report_from_store(store, inputs)
     final, path = export_report(store)

@@ -20,6 +20,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # a recorded answer whose object repeats a key is still valid JSON
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -114,6 +114,7 @@ def write_single_csv(df: DataFrame, path: str, rows: int | None = None) -> str |
         .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("escape", '"')  # a quote inside a value is doubled, as CSV readers expect
         .csv(parts)
     )
     written = [f for f in fs.list_files(parts) if f.rsplit("/", 1)[-1].startswith("part-")]
@@ -139,6 +140,9 @@ class TableStore:
         return f"{self.root}/{name}/_log"
 
     def _commit(self, name: str, seq: int, version: str, kind: str, rows: int) -> None:
+        last = self._read_latest(name)
+        if last and last["seq"] >= seq:  # this host's clock is behind that of an earlier writer
+            seq = last["seq"] + 1
         record = {"seq": seq, "version": version, "kind": kind, "rows": rows}
         self._write_record(name, record)
         self._latest[name] = record
@@ -297,6 +301,7 @@ def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
     )
     return (
         spark.read.option("header", True)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .schema(schema)
