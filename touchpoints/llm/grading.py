@@ -63,7 +63,7 @@ class GradeModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - score[:, None], -60, 60)))
 
 
-def fit(codes: np.ndarray, bounds: np.ndarray, grades: np.ndarray, n_grades: int, *, least_texts: int = 5, least_z: float = 3.0, least_effect: float = 0.75, penalty: float = 1e-5, steps: int = 600) -> GradeModel:
+def fit(codes: np.ndarray, bounds: np.ndarray, grades: np.ndarray, n_grades: int, *, least_texts: int = 5, least_z: float = 3.0, least_effect: float = 0.7, penalty: float = 1e-5, steps: int = 600) -> GradeModel:
     """Fit by accelerated gradient descent on the likelihood of the observed grades.
 
     Only tokens of at least `least_texts` texts get a weight, and only if their
