@@ -63,10 +63,11 @@ def test_odd_times_text_and_flags(spark):
     assert got["s12"] == "Search"
 
 
-def test_null_flag_in_a_journey_fails(spark):
-    bad = SESSIONS + [("s8", "u1", "2023-09-01", "08:00:00", "Search", None, 0, 0)]
+@pytest.mark.parametrize("flags", [(None, 0, 0), (0, None, 0), (0, 0, None)])
+def test_null_flag_in_a_journey_fails(spark, flags):
+    bad = SESSIONS + [("s8", "u1", "2023-09-01", "08:00:00", "Search", *flags)]
     sessions, _, conversions = frames(spark, sessions=bad)
-    with pytest.raises(Exception, match="null holder_engagement"):
+    with pytest.raises(Exception, match="null engagement flag in the journey of c1"):
         J.build_journeys(sessions, conversions).collect()
 
 
