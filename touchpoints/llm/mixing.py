@@ -53,14 +53,18 @@ class DomainModel:
         return score / score.sum(1, keepdims=True)
 
 
-def fit_domains(texts: DataFrame, domain: str, sample: int = 5_000, least_texts: int = 20, steps: int = 100) -> DomainModel:
+def fit_domains(texts: DataFrame, domain: str, among: DataFrame | None = None, sample: int = 5_000, least_texts: int = 20, steps: int = 100) -> DomainModel:
     """Fit on the `sample` labelled rows of the smallest hashed ids (all, if fewer).
 
     `texts` has doc_id, text and the label column; rows without a label take no
-    part. Only the sample's token codes reach the driver.
+    part. With `among`, only its doc_ids do. The sample is chosen from ids alone,
+    so no text is shuffled, and only its token codes reach the driver.
     """
     labelled = texts.filter(F.col(domain).isNotNull() & F.col("doc_id").isNotNull())
-    chosen = labelled.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    ids = labelled.select("doc_id")
+    if among is not None:
+        ids = ids.join(among.select("doc_id"), "doc_id", "left_semi")
+    chosen = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
 
     def codes_of(batches):
         for batch in batches:

@@ -77,8 +77,7 @@ def mixed(spark: SparkSession, documents: DataFrame, labels: DataFrame) -> DataF
     The classifier learns from the labelled documents; a labelled document's
     language is its domain.
     """
-    labelled = documents.select("doc_id", "text", "lang").join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
-    model = mixing.fit_domains(labelled, "lang")
+    model = mixing.fit_domains(documents, "lang", among=labels)
     described = mixing.with_domains(documents, model)
     path = new_workspace(spark, "domains")
     described.select("n_tokens", "domain_probabilities").write.parquet(path)
