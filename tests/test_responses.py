@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from touchpoints.operators import responses as RS
-from touchpoints.sources.tables import SCORE_RESPONSES
+from touchpoints.sources.tables import REQUEST_PAYLOADS, SCORE_RESPONSES
 
 T0 = dt.datetime(2026, 3, 1, 12, 0, 0)
 
@@ -53,3 +53,19 @@ def test_failure_rate_has_every_outcome(spark):
 def test_response_stats(spark):
     got = [tuple(r) for r in RS.response_stats(_df(spark)).collect()]
     assert got == [(1, 1, 3, 3, 1.0)]
+
+
+def test_answers_compared_with_their_requests(spark):
+    requests = [
+        (1, 1, [("c1", "s1"), ("c1", "s1"), ("c2", "s9"), (None, "s1"), None]),
+        (2, 2, [("c1", "s1")]),  # failed
+        (6, 6, None),
+        (9, 9, [("c1", "s1")]),  # never answered
+    ]
+    got = RS.answer_differences(spark.createDataFrame(requests, REQUEST_PAYLOADS), _df(spark))
+    assert sorted(tuple(r) for r in got.collect()) == [
+        (1, 1, 3, 3, 2, 2, 0),
+        (2, 2, 1, 0, 1, 0, 0),
+        (6, 6, 0, 0, 0, 0, 0),
+        (9, 9, 1, 0, 1, 0, 0),
+    ]

@@ -14,7 +14,7 @@ from touchpoints.operators import responses as RS
 from touchpoints.jobs.runs import stored_attribution_from_responses
 from touchpoints.session import new_workspace
 from touchpoints.sources.store import TableStore
-from touchpoints.sources.tables import SCHEMAS, load_inputs, read_table
+from touchpoints.sources.tables import REQUEST_PAYLOADS, SCHEMAS, conform, load_inputs, read_table
 
 
 def input_tables_scan(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -146,3 +146,10 @@ def scorer_comparison_by_channel(spark: SparkSession, source_dir: str) -> DataFr
         F.col("ihc_second").alias("ihc_remote"),
         (F.col("ihc_first") - F.col("ihc_second")).alias("difference"),
     )
+
+
+def request_answer_differences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per scoring request: journey rows its recorded answer left out, repeated or made up."""
+    sent = spark.read.parquet(f"{source_dir}/request_payloads.parquet")
+    requests = conform(sent, REQUEST_PAYLOADS, "request_payloads")
+    return RS.answer_differences(requests, read_table(spark, source_dir, "score_responses"))

@@ -73,6 +73,43 @@ def failed_requests(responses: DataFrame, deduplicate: bool = True) -> DataFrame
     ).where(F.col("reason").isNotNull())
 
 
+def answer_differences(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per request: how its answer's (conversion, session) pairs differ from those it sent.
+
+    ``requests`` has ``response_id``, ``request_no`` and ``journey_rows``. Pairs
+    compare exactly and a null id equals a null id. ``missing`` pairs were sent
+    but not answered, ``unexpected`` ones answered but not sent. A failed,
+    empty or absent answer misses every pair.
+    """
+    pair = ["response_id", "conv_id", "session_id"]
+    sent = (
+        requests.select("response_id", F.explode("journey_rows").alias("_r"))
+        .where(F.col("_r").isNotNull())
+        .select("response_id", F.col("_r.conversion_id").alias("conv_id"), "_r.session_id")
+        .withColumns({"_sent": F.lit(1), "_record": F.lit(0)})
+    )
+    answered = (
+        response_records(responses).select(*pair).withColumns({"_sent": F.lit(0), "_record": F.lit(1)})
+    )
+    pairs = (
+        sent.unionByName(answered)
+        .groupBy(*pair)
+        .agg((F.max("_sent") == 1).alias("_sent"), F.sum("_record").alias("_records"))
+    )
+    known = F.col("_records") > 0
+    counts = pairs.groupBy("response_id").agg(
+        F.count_if("_sent").alias("pairs_sent"),
+        F.count_if(known).alias("pairs_answered"),
+        F.count_if(F.col("_sent") & ~known).alias("missing"),
+        F.count_if(~F.col("_sent")).alias("unexpected"),
+        (F.sum("_records") - F.count_if(known)).alias("repeated_records"),
+    )
+    measures = [c for c in counts.columns if c != "response_id"]
+    return requests.select("response_id", "request_no").join(counts, "response_id", "left").select(
+        "response_id", "request_no", *(F.coalesce(c, F.lit(0)).alias(c) for c in measures)
+    )
+
+
 def response_stats(responses: DataFrame) -> DataFrame:
     """Per response with records: request_no, records, distinct conversions, summed ihc."""
     recs = response_records(responses)

@@ -54,6 +54,16 @@ SCORE_RESPONSES = T.StructType(
     ]
 )
 
+SENT_ROW = T.StructType([T.StructField("conversion_id", T.StringType()), T.StructField("session_id", T.StringType())])
+
+REQUEST_PAYLOADS = T.StructType(
+    [
+        T.StructField("response_id", T.LongType()),
+        T.StructField("request_no", T.IntegerType()),
+        T.StructField("journey_rows", T.ArrayType(SENT_ROW)),
+    ]
+)
+
 SCHEMAS = {
     "session_sources": SESSION_SOURCES,
     "conversions": CONVERSIONS,
