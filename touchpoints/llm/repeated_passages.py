@@ -3,8 +3,9 @@
 Documents are dealt into shards by ranges of doc_id. Hashes of all 13-word
 windows of a shard meet those of the other shards, which confirms the windows that
 an earlier shard holds too. Each shard then compiles one Aho-Corasick automaton
-from its recurring passages, word by word, and streams all its documents through
-it: every occurrence is found, and is removed where an earlier document has it.
+from phrases of its recurring passages, one in every window, and streams all its
+documents through it: every occurrence is found, is confirmed by the hash of the
+whole window, and is removed where an earlier document has it.
 
 Windows of different shards are matched by 64-bit hashes: in a corpus of n
 windows about n * n / 2**65 are taken for repeats by chance.
@@ -18,9 +19,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchpoints.llm.textarrays import Runs, column_bytes, runs, slices, windows
+from touchpoints.llm.textarrays import Runs, column_bytes, mix, runs, slices, windows
 
 WINDOW = 13
+#: Words of the phrases that the automata look for; every window holds one.
+PHRASE = 6
+#: Letters that the automata spell words with, one a word.
+LETTERS = 64
 #: Text characters of one shard, and window hashes of one bucket, on average.
 SHARD_CHARS, BUCKET_WINDOWS = 3_000_000, 2_000_000
 
@@ -83,41 +88,77 @@ def _held_earlier(group: pa.Table) -> pa.Table:
     return pa.table({"shard": pa.array(present, pa.int32()), "hashes": pa.array(parts, pa.binary())})
 
 
+def _phrases(found: Runs, at: np.ndarray) -> np.ndarray:
+    """Where the phrase begins that stands for the window at each of the given words.
+
+    It is the phrase of least hash in the window, so equal windows have equal
+    phrases, and neighbouring windows mostly share one.
+    """
+    hashes = np.zeros(len(found.hashes) - PHRASE + 1, np.uint64)
+    for k in range(PHRASE):
+        hashes = mix(hashes + found.hashes[k : k + len(hashes)])
+    best, where = hashes[at], at.copy()
+    for k in range(1, WINDOW - PHRASE + 1):
+        less = hashes[at + k] < best
+        best[less], where[less] = hashes[at + k][less], at[less] + k
+    return np.unique(where)
+
+
+def _candidates(found: Runs, at: np.ndarray) -> np.ndarray:
+    """Which words may begin one of the recurring windows, of which one occurrence each is at `at`.
+
+    The automaton's letters stand for words. There are few of them, as its nodes
+    search their branches one by one. Words share letters, so what it finds is a
+    superset, to be confirmed by the caller.
+    """
+    text = (found.hashes % np.uint64(LETTERS)).astype(np.uint8).tobytes().decode("latin-1")
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+    for start in _phrases(found, at).tolist():
+        automaton.add_word(text[start : start + PHRASE])
+    automaton.make_automaton()
+    ends = np.fromiter((end for end, _ in automaton.iter(text)), np.int64)
+    near = np.zeros(len(found.hashes) + 1, np.int64)
+    np.add.at(near, np.maximum(ends - WINDOW + 1, 0), 1)
+    np.add.at(near, ends - PHRASE + 2, -1)
+    return np.cumsum(near[:-1]) > 0
+
+
 def _occurrences(found: Runs, ids: np.ndarray, earlier: np.ndarray) -> np.ndarray:
     """Which words lie in a window that an earlier document holds.
 
-    `earlier` has the sorted hashes that earlier shards hold. The automaton's
-    letters are words; a passage's value is the smallest doc_id of this shard
-    that has it, or -1 if an earlier shard does.
+    `earlier` has the sorted hashes that earlier shards hold. A window's owner is
+    the smallest doc_id of this shard that has it, or -1 if an earlier shard does.
     """
     hashes, first = windows(found, WINDOW)
-    order = np.argsort(hashes, kind="stable")
-    ordered, owner = hashes[order], ids[found.rows[first]][order]
     covered = np.zeros(len(found.hashes) + 1, np.int64)
     if not len(hashes):
         return covered[:-1] > 0
+    order = np.argsort(hashes, kind="stable")
+    ordered, owner = hashes[order], ids[found.rows[first]][order]
     starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
     least, most = np.minimum.reduceat(owner, starts), np.maximum.reduceat(owner, starts)
-    before = np.isin(ordered[starts], earlier, assume_unique=False)
+    before = _among(ordered[starts], earlier) >= 0
     recurring = np.flatnonzero(before | (most > least))
     if not len(recurring):
         return covered[:-1] > 0
-    _, letters = np.unique(found.hashes, return_inverse=True)
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
-    for at, value in zip(first[order[starts[recurring]]].tolist(), np.where(before, -1, least)[recurring].tolist(), strict=True):
-        automaton.add_word(tuple(letters[at : at + WINDOW].tolist()), (value,))
-    automaton.make_automaton()
-    ends = found.row_bounds(len(ids))
-    for row, doc_id in enumerate(ids.tolist()):
-        a, b = int(ends[row]), int(ends[row + 1])
-        if b - a >= WINDOW:
-            hits = [a + end for end, (value,) in automaton.iter(tuple(letters[a:b].tolist())) if value < doc_id]
-            if hits:
-                np.add.at(covered, np.array(hits) - WINDOW + 1, 1)
-                np.add.at(covered, np.array(hits) + 1, -1)
+    known, owners = ordered[starts[recurring]], np.where(before, -1, least)[recurring]
+    near = np.flatnonzero(_candidates(found, first[order[starts[recurring]]])[first])
+    place = _among(hashes[near], known)
+    near, place = near[place >= 0], place[place >= 0]
+    hits = first[near[owners[place] < ids[found.rows[first[near]]]]]
+    covered[hits] += 1
+    covered[hits + WINDOW] -= 1  # hits are distinct words, so no addition is lost
     return np.cumsum(covered[:-1]) > 0
 
 
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Index of each value in a sorted array, or -1 if it is not there."""
+    if not len(known):
+        return np.full(len(values), -1)
+    at = np.minimum(np.searchsorted(known, values), len(known) - 1)
+    return np.where(known[at] == values, at, -1)
+
+
 def _cleaned(documents: pa.Table, held: pa.Table) -> pa.Table:
     """One shard's documents without the words that earlier documents have."""
     texts = documents["text"].combine_chunks()
