@@ -201,23 +201,55 @@ class Pseudonyms:
         """The text with every validated value replaced; null stays null."""
         if not text or not HINT.search(text):
             return text
-        return PATTERN.sub(lambda m: self.value(m.lastgroup, m[0]), text)
+        out, done, at = [], 0, 0
+        while found := PATTERN.search(text, at):
+            at = found.start()
+            for kind, form in FORMS:
+                if (whole := form.match(text, at)) and (new := self.value(kind, whole[0])) != whole[0]:
+                    out += [text[done:at], new]
+                    done = at = whole.end()
+                    break
+            else:  # nothing valid starts here, but a value may start inside
+                at += 1
+        return "".join([*out, text[done:]])
 
 
 SECRET = r"""((?:password|passwd|secret|token|api[_-]?key)["']?\s{0,3}[=:]\s{0,3}["']?)([A-Za-z0-9+/_-]{8,})"""
-#: Kinds of personal data and how they are written; the first that fits a place wins.
-FORMATS = {
-    "email": r"[A-Za-z0-9._%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.)+[A-Za-z]{2,24}",
-    "secret": re.sub(r"\((?!\?)", "(?:", SECRET),
-    "key": r"\b(?:(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{20,}|sk[-_][A-Za-z0-9_-]{16,}|xox[a-z]-[A-Za-z0-9-]{10,}|AIza[A-Za-z0-9_-]{35})(?![A-Za-z0-9])",
-    "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
-    "date": r"(?<![\d/.-])(?:\d{4}(?:-\d\d-|/\d\d/|\.\d\d\.)\d\d|\d\d(?:-\d\d-|/\d\d/|\.\d\d\.)\d{4})(?![/-]?\d)",
-    "ssn": r"(?<![\d-])\d{3}-\d\d-\d{4}(?!-?\d)",
-    "iban": r"\b[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
-    "card": r"(?<![\d+-])\d(?:[ -]?\d){12,18}(?![ -]?\d)",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\d)",
+_IP = r"\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
+_DATE = r"(?:\d{4}(?:-\d\d-|/\d\d/|\.\d\d\.)\d\d|\d\d(?:-\d\d-|/\d\d/|\.\d\d\.)\d{4})(?![/-]?\d)"
+_SSN = r"\d{3}-\d\d-\d{4}(?!-?\d)"
+#: Card numbers in one piece or in their usual groups.
+_CARD = r"(?:\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\d)"
+_LOCAL_PHONE = r"(?:\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\d)"
+#: A number in loose groups ends where a value of another format starts; of more than four groups of four digits, the last are the card.
+_NO_OTHER = rf"(?!{_IP}|{_DATE}|{_SSN}|{_CARD}(?![ -]\d{{4}}(?!\d))|{_LOCAL_PHONE})"
+#: Characters after the check digits of an account number, by country.
+_IBAN_LENGTHS = {
+    11: "NO", 12: "BE", 14: "DK FI FO GL NL", 15: "MK SI", 16: "AT BA EE KZ LT LU XK", 17: "CH HR LI LV",
+    18: "BG BH CR DE GB GE IE ME RS VA", 19: "AE GI IL IQ TL", 20: "AD CZ ES MD PK RO SA SE SK TN VG",
+    21: "PT ST", 22: "IS TR", 23: "FR GR IT MC MR SM", 24: "AL AZ BY CY DO GT HU LB PL SV", 25: "BR PS QA UA",
+    26: "JO KW MU", 27: "MT SC", 28: "LC",
 }
-PATTERN = re.compile("|".join(f"(?P<{kind}>{form})" for kind, form in FORMATS.items()))
+_IBAN = "|".join(rf"(?:{names.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{n}}}" for n, names in _IBAN_LENGTHS.items())
+#: Kinds of personal data and how they are written; the first valid one at a place wins.
+FORMATS = [
+    ("email", r"[A-Za-z0-9._%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.)+[A-Za-z]{2,24}"),
+    ("secret", re.sub(r"\((?!\?)", "(?:", SECRET)),
+    ("key", r"\b(?:(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{20,}|sk[-_][A-Za-z0-9_-]{16,}|xox[a-z]-[A-Za-z0-9-]{10,}|AIza[A-Za-z0-9_-]{35})(?![A-Za-z0-9])"),
+    ("ip", rf"(?<![\d.]){_IP}"),
+    ("date", rf"(?<![\d/.-]){_DATE}"),
+    ("ssn", rf"(?<![\d-]){_SSN}"),
+    ("iban", rf"\b(?:{_IBAN})\b"),
+    ("iban", r"\b[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
+    ("card", rf"(?<![\d+-]){_CARD}"),
+    ("card", rf"(?<![\d+-])\d(?:(?:[ -]{_NO_OTHER})?\d){{12,18}}(?![ -]?\d)"),
+    ("phone", r"(?<![\w+])\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)"),
+    # with over 15 digits, the last groups are not part of the number
+    *(("phone", rf"(?<![\w+])\+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)[ .-]?)?\d{{2,4}}(?:(?:[ .-]{_NO_OTHER})?\d{{2,4}}){{1,{n}}}(?!\d)") for n in (4, 3, 2, 1)),
+    ("phone", rf"(?<![\w+]){_LOCAL_PHONE}"),
+]
+FORMS = [(kind, re.compile(form)) for kind, form in FORMATS]
+PATTERN = re.compile("|".join(f"(?:{form})" for _, form in FORMATS))
 #: Every format holds an at sign, a digit or a secret's name; most texts hold none and are not searched further.
 HINT = re.compile(r"[@\d]|password|passwd|secret|token|key|AKIA|gh[pousr]_")
 
