@@ -214,7 +214,7 @@ class Pseudonyms:
         return "".join([*out, text[done:]])
 
 
-SECRET = r"""((?:password|passwd|secret|token|api[_-]?key)["']?\s{0,3}[=:]\s{0,3}["']?)([A-Za-z0-9+/_-]{8,})"""
+SECRET = r"""((?i:password|passwd|secret|token|api[_-]?key)["']?\s{0,3}[=:]\s{0,3}["']?)([A-Za-z0-9+/_-]{8,})"""
 _IP = r"\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 _DATE = r"(?:\d{4}(?:-\d\d-|/\d\d/|\.\d\d\.)\d\d|\d\d(?:-\d\d-|/\d\d/|\.\d\d\.)\d{4})(?![/-]?\d)"
 _SSN = r"\d{3}-\d\d-\d{4}(?!-?\d)"
@@ -251,7 +251,7 @@ FORMATS = [
 FORMS = [(kind, re.compile(form)) for kind, form in FORMATS]
 PATTERN = re.compile("|".join(f"(?:{form})" for _, form in FORMATS))
 #: Every format holds an at sign, a digit or a secret's name; most texts hold none and are not searched further.
-HINT = re.compile(r"[@\d]|password|passwd|secret|token|key|AKIA|gh[pousr]_")
+HINT = re.compile(r"[@\d]|(?i:password|passwd|secret|token|key)|AKIA|gh[pousr]_")
 
 
 @lru_cache(maxsize=4)
