@@ -2,7 +2,7 @@
 
 Everything is DataFrame expressions; texts never leave the JVM. A text's counts
 are computed within its row. For the shared lines, each document's distinct
-lines are hashed and counted by host; a line found in too many documents is
+lines are hashed and counted by host; a line found in too many different texts is
 boilerplate and is removed, and a document that loses most of its text is rejected.
 """
 
@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = r"[\x20\x09-\x0D]+"
-#: A line is removed when more documents of its host hold it.
-MOST_DOCUMENTS = 10
+#: A line is removed when more than this share of its host's different texts hold it, and more than the floor.
+MOST_TEXTS = 0.01
+FLOOR = 10
 #: A document is rejected when it keeps a smaller share of its lines' characters.
 LEAST_LEFT = 0.5
 
@@ -54,6 +55,17 @@ def with_counts(documents: DataFrame, text: str = "text") -> DataFrame:
     return placed.withColumn("n_repeat_words", F.coalesce(total, F.lit(0)).cast("long")).drop("_hashes", "_ordered", "_places")
 
 
+def _host(host: str) -> Column:
+    return F.coalesce(F.xxhash64(F.col(host)), F.lit(0)).alias("host")
+
+
+def _boilerplate(documents: DataFrame, lines: DataFrame, host: str, text: str) -> DataFrame:
+    """host and line of boilerplate; `lines` has host, line and copy, the hash of the whole text."""
+    texts = documents.select(_host(host), F.xxhash64(text).alias("copy")).groupBy("host").agg(F.countDistinct("copy").alias("texts"))
+    held = lines.groupBy("host", "line").agg(F.countDistinct("copy").alias("holders")).filter(F.col("holders") > FLOOR)
+    return held.join(texts, "host").filter(F.col("holders") > MOST_TEXTS * F.col("texts")).select("host", "line")
+
+
 def lines_left(documents: DataFrame, host: str, text: str = "text") -> DataFrame:
     """For each doc_id with a line: its lines' characters, and those in lines that are not boilerplate.
 
@@ -62,10 +74,10 @@ def lines_left(documents: DataFrame, host: str, text: str = "text") -> DataFrame
     """
     normal = F.transform(F.split(F.coalesce(F.col(text), F.lit("")), "\n"), lambda x: F.trim(F.lower(F.regexp_replace(x, SPACE, " "))))
     hashed = F.transform(F.array_distinct(F.array_remove(normal, "")), lambda x: F.struct(F.xxhash64(x).alias("line"), F.length(x).alias("chars")))
-    lines = documents.select("doc_id", F.coalesce(F.xxhash64(F.col(host)), F.lit(0)).alias("host"), F.explode(hashed).alias("x")).select("doc_id", "host", "x.line", "x.chars")
-    frequent = lines.groupBy("host", "line").agg(F.countDistinct("doc_id").alias("documents")).filter(F.col("documents") > MOST_DOCUMENTS)
+    lines = documents.select("doc_id", _host(host), F.xxhash64(text).alias("copy"), F.explode(hashed).alias("x")).select("doc_id", "host", "copy", "x.line", "x.chars")
+    frequent = _boilerplate(documents, lines, host, text).withColumn("frequent", F.lit(True))
     marked = lines.join(frequent, ["host", "line"], "left")
-    left = F.when(F.col("documents").isNull(), F.col("chars")).otherwise(0)
+    left = F.when(F.col("frequent").isNull(), F.col("chars")).otherwise(0)
     return marked.groupBy("doc_id").agg(F.sum("chars").alias("line_chars"), F.sum(left).alias("line_chars_left"))
 
 
@@ -74,11 +86,12 @@ def without_boilerplate(documents: DataFrame, host: str, text: str = "text") ->
 
     Rows of one doc_id must be equal; rows without one keep their text.
     """
-    lines = documents.select("doc_id", F.coalesce(F.xxhash64(F.col(host)), F.lit(0)).alias("host"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
+    lines = documents.select("doc_id", _host(host), F.xxhash64(text).alias("copy"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
     key = F.xxhash64(F.trim(F.lower(F.regexp_replace("line", SPACE, " "))))
     keyed = lines.withColumn("key", key)
-    frequent = keyed.filter(F.col("line").rlike(r"[^\x20\x09-\x0D]")).groupBy("host", "key").agg(F.countDistinct("doc_id").alias("n")).filter(F.col("n") > MOST_DOCUMENTS)
-    kept = keyed.join(frequent.select("host", "key"), ["host", "key"], "left_anti").groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("at", "line"))).alias("lines"))
+    worded = keyed.filter(F.col("line").rlike(r"[^\x20\x09-\x0D]")).select("host", "copy", F.col("key").alias("line"))
+    frequent = _boilerplate(documents, worded, host, text).withColumnRenamed("line", "key")
+    kept = keyed.join(frequent, ["host", "key"], "left_anti").groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("at", "line"))).alias("lines"))
     cleaned = kept.select("doc_id", F.array_join("lines.line", "\n").alias("_cleaned"))
     return documents.join(cleaned, "doc_id", "left").withColumn(text, F.when(F.col("doc_id").isNull(), F.col(text)).when(F.col(text).isNotNull(), F.coalesce("_cleaned", F.lit("")))).select(*documents.columns)
 
