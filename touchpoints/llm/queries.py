@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchpoints.llm import grading, line_rules, mixing, near_duplicates, nearest, repeated_passages
+from touchpoints.llm import grading, importance, line_rules, mixing, near_duplicates, nearest, repeated_lines, repeated_passages, whitening
 from touchpoints.llm.encoding import default_tokenizer
 from touchpoints.llm.packing import pack, token_pieces
 from touchpoints.llm.pseudonyms import pseudonymise
@@ -113,3 +113,27 @@ def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame
     """Every document's words that remain once passages of earlier documents are removed, as a digest."""
     cleaned = repeated_passages.without_repeats(table(spark, source_dir, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", repeated_passages.digest().alias("kept_sha256"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's lines that remain once lines of earlier documents are dropped, as a digest."""
+    cleaned = repeated_lines.without_repeated_lines(table(spark, source_dir, "documents"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", repeated_passages.digest().alias("kept_sha256"))
+
+
+def resampled_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents with their weight towards the benchmark's texts, and the rank of those drawn."""
+    drawn = importance.resampled(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def whitened_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The leading whitened components of every embedding; a deviation too large for a long is null."""
+    found, model = whitening.whitened(table(spark, source_dir, "embeddings"))
+    error = whitening.identity_error(found, len(model.eigenvalues))
+    explained = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    each = found.select("vec_id", F.col("deviation").try_cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    return each.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("at")).alias("explained"), F.lit(error).alias("identity_error"),
+    )
