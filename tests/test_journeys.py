@@ -9,6 +9,7 @@ from cases import EXPECTED_JOURNEYS, SESSIONS, CONVERSIONS_ROWS, frames
 from touchpoints.operators import attribution as A
 from touchpoints.operators import journeys as J
 from touchpoints.operators import profiling as P
+from touchpoints.operators import sizing as S
 
 
 def _rows(df, *cols):
@@ -67,7 +68,7 @@ def test_odd_times_text_and_flags(spark):
 def test_null_flag_in_a_journey_fails(spark, flags):
     bad = SESSIONS + [("s8", "u1", "2023-09-01", "08:00:00", "Search", *flags)]
     sessions, _, conversions = frames(spark, sessions=bad)
-    with pytest.raises(Exception, match="null engagement flag in the journey of c1"):
+    with pytest.raises(Exception, match="null engagement flag in the journey of c[12]"):  # both hold the session
         J.build_journeys(sessions, conversions).collect()
 
 
@@ -176,12 +177,12 @@ def test_order_journeys(spark):
 def test_size_quantiles_within_rank_error(spark, sf_small):
     from touchpoints.sources.tables import read_table
 
-    parts = J.journey_parts(
-        read_table(spark, sf_small, "session_sources"), read_table(spark, sf_small, "conversions")
+    frame = S.journey_sizes(
+        S.sized_conversions(read_table(spark, sf_small, "session_sources"), read_table(spark, sf_small, "conversions"))
     )
-    sizes = sorted(r["session_count"] for r in P.journey_sizes(parts).collect())
+    sizes = sorted(r["session_count"] for r in frame.collect())
     n = len(sizes)
-    for row in P.journey_size_quantiles(parts).collect():
+    for row in P.journey_size_quantiles(frame).collect():
         p, v = row["percentile"], row["session_count"]
         # ranks (1-based) that hold the value v in the sorted sizes
         lo = sizes.index(v) + 1
@@ -206,8 +207,8 @@ def test_summary_and_ties_on_hand_built_rows(spark):
 def test_revenue_by_outcome_on_hand_built_rows(spark):
     convs = CONVERSIONS_ROWS + [("c5", "u1", "2023-09-01", "n/a", 7.0)]
     sessions, _, conversions = frames(spark, conversions=convs)
-    parts = J.journey_parts(sessions, conversions)
-    got = {r["outcome"]: (r["conversions"], r["revenue"]) for r in P.outcome_of_conversions(sessions, conversions, parts, 2).collect()}
+    sizes = S.journey_sizes(S.sized_conversions(sessions, conversions))
+    got = {r["outcome"]: (r["conversions"], r["revenue"]) for r in P.outcome_of_conversions(sessions, conversions, sizes, 2).collect()}
     # c2 has three journey rows, over the limit of 2 used here
     assert got == {
         "no_time": (1, 7.0),

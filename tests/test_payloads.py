@@ -8,18 +8,18 @@ from collections import Counter
 from touchpoints.operators import batching as B
 from touchpoints.operators import journeys as J
 from touchpoints.operators import payloads as PL
-from touchpoints.operators import profiling as P
+from touchpoints.operators import sizing as S
 from touchpoints.sources.tables import read_table
 
 FIELDS = list(J.JOURNEY_COLUMNS)
 
 
 def test_bodies_hold_each_packed_row_once(spark, sf_small):
-    parts = J.journey_parts(
-        read_table(spark, sf_small, "session_sources"), read_table(spark, sf_small, "conversions")
-    )
-    assignment = B.assign_batches(P.journey_sizes(parts), 200, 100)
-    bodies = PL.request_bodies(parts.rows(), assignment).collect()
+    sessions, conversions = read_table(spark, sf_small, "session_sources"), read_table(spark, sf_small, "conversions")
+    parts = J.journey_parts(sessions, conversions)
+    sized = S.written(S.sized_conversions(sessions, conversions))
+    assignment = B.assign_batches(S.journey_sizes(sized), 200, 100)
+    bodies = PL.packed_bodies(sessions, sized).collect()
     seen = Counter()
     for b in bodies:
         doc = json.loads(b["body"])

@@ -5,7 +5,6 @@ from __future__ import annotations
 from compare import as_multiset
 from touchpoints.operators import attribution as A
 from touchpoints.operators import journeys as J
-from touchpoints.operators import profiling as P
 from touchpoints.sources.tables import read_table
 
 TINY = J.SkewPolicy(pair_rows_per_task=50, session_rows_per_task=40, broadcast_rows=100_000)
@@ -22,7 +21,7 @@ def test_salted_journeys_equal_plain(spark, sf_small):
     salted = J.journey_parts(sessions, conversions, policy=TINY)
     assert salted.split.count() > 0  # the tiny policy really splits visitors
     assert as_multiset(plain.rows().collect()) == as_multiset(salted.rows().collect())
-    assert as_multiset(P.journey_sizes(plain).collect()) == as_multiset(P.journey_sizes(salted).collect())
+    assert as_multiset(plain.sizes().collect()) == as_multiset(salted.sizes().collect())
 
 
 def test_salted_credit_equal_plain(spark, sf_small):

@@ -5,36 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchpoints.operators import batching as B
-from touchpoints.operators import journeys as J
 from touchpoints.operators import payloads as PL
-from touchpoints.operators import profiling as P
+from touchpoints.operators import sizing as S
 from touchpoints.plans import run as RUN
-from touchpoints.session import new_workspace, shared_folder
+from touchpoints.session import new_workspace
 from touchpoints.sources.store import TableStore
 from touchpoints.sources.tables import read_table
 
 
-def _parts(spark: SparkSession, source_dir: str) -> J.JourneyParts:
-    return J.journey_parts(
-        read_table(spark, source_dir, "session_sources"),
-        read_table(spark, source_dir, "conversions"),
-    )
-
-
-def _assignment(spark: SparkSession, parts: J.JourneyParts, max_sessions: int, max_conversions: int) -> DataFrame:
-    shared_folder(spark)  # the checkpoint below needs the shared folder
-    sizes = P.journey_sizes(parts).checkpoint()
-    return B.assign_batches(sizes, max_sessions, max_conversions)
+def _sized(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The raw sessions, and the stored conversions with the sizes of their journeys."""
+    sessions = read_table(spark, source_dir, "session_sources")
+    return sessions, S.written(S.sized_conversions(sessions, read_table(spark, source_dir, "conversions")))
 
 
 def journey_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Batch of every packable journey at 200 sessions and 100 conversions per batch."""
-    return _assignment(spark, _parts(spark, source_dir), 200, 100)
+    return B.assign_batches(S.journey_sizes(_sized(spark, source_dir)[1]), 200, 100)
 
 
 def batch_assignment_tight_limits(spark: SparkSession, source_dir: str) -> DataFrame:
     """Batch of every packable journey at 40 sessions and 5 conversions per batch."""
-    return _assignment(spark, _parts(spark, source_dir), 40, 5)
+    return B.assign_batches(S.journey_sizes(_sized(spark, source_dir)[1]), 40, 5)
 
 
 def batch_stats(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -44,17 +36,13 @@ def batch_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def batched_journey_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every journey row of a packed journey with the batch that carries it."""
-    parts = _parts(spark, source_dir)
-    return PL.batched_rows(parts.rows(), _assignment(spark, parts, 200, 100))
+    sessions, sized = _sized(spark, source_dir)
+    return PL.batched_rows(S.limited_parts(sessions, sized, 200).rows(), B.assign_batches(S.journey_sizes(sized), 200, 100))
 
 
 def request_payload_archive(spark: SparkSession, source_dir: str) -> DataFrame:
     """Archive the JSON request body of every batch, numbered from 1, before sending."""
-    parts = _parts(spark, source_dir).persist()
-    try:
-        bodies = PL.request_bodies(parts.rows(), _assignment(spark, parts, 200, 100))
-        store = TableStore(spark, new_workspace(spark, "request-archive"))
-        store.replace(RUN.ARCHIVE_TABLE, bodies)
-    finally:
-        parts.unpersist()
+    sessions, sized = _sized(spark, source_dir)
+    store = TableStore(spark, new_workspace(spark, "request-archive"))
+    store.replace(RUN.ARCHIVE_TABLE, PL.packed_bodies(sessions, sized))
     return store.read(RUN.ARCHIVE_TABLE)

@@ -11,6 +11,7 @@ from touchpoints.operators import profiling as P
 from touchpoints.operators import quality as Q
 from touchpoints.operators import reporting as R
 from touchpoints.operators import responses as RS
+from touchpoints.operators import sizing as S
 from touchpoints.jobs.runs import stored_attribution_from_responses
 from touchpoints.session import new_workspace
 from touchpoints.sources.store import TableStore
@@ -63,8 +64,8 @@ def cost_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
 def revenue_by_outcome(spark: SparkSession, source_dir: str) -> DataFrame:
     """Conversions and revenue by what the native run does with them."""
     i = load_inputs(spark, source_dir, with_responses=False)
-    parts = J.journey_parts(i.sessions, i.conversions)
-    return P.outcome_of_conversions(i.sessions, i.conversions, parts, 200)
+    sizes = S.journey_sizes(S.sized_conversions(i.sessions, i.conversions))
+    return P.outcome_of_conversions(i.sessions, i.conversions, sizes, 200)
 
 
 def report_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -117,7 +118,7 @@ def attribution_key_violations(spark: SparkSession, source_dir: str) -> DataFram
 def unscored_conversions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Scorable journeys that received no stored weight."""
     i = load_inputs(spark, source_dir, with_responses=False)
-    sizes = P.journey_sizes(J.journey_parts(i.sessions, i.conversions))
+    sizes = S.journey_sizes(S.sized_conversions(i.sessions, i.conversions))
     return Q.unscored_conversions(sizes, _stored(spark, source_dir, "unscored"), 200)
 
 
@@ -137,7 +138,7 @@ def credit_outside_journey(spark: SparkSession, source_dir: str) -> DataFrame:
 def scorer_comparison_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per channel: native credit against the credit in the recorded service answers."""
     i = load_inputs(spark, source_dir, with_responses=False)
-    native = A.native_credit(J.journey_parts(i.sessions, i.conversions))
+    native = A.scored_credit(i.sessions, i.conversions)
     remote = _stored(spark, source_dir, "scorer-comparison")
     both = R.credit_comparison_by_channel(i.sessions, i.costs, i.conversions, native, remote)
     return both.select(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchpoints.operators import journeys as J
 from touchpoints.operators import profiling as P
+from touchpoints.operators import sizing as S
 from touchpoints.session import new_workspace
 from touchpoints.sources.store import TableStore
 from touchpoints.sources.tables import load_inputs, read_table
@@ -17,6 +18,11 @@ def _parts(spark: SparkSession, source_dir: str, start=None, end=None) -> J.Jour
     return J.journey_parts(sessions, conversions, start, end)
 
 
+def _sizes(spark: SparkSession, source_dir: str) -> DataFrame:
+    sessions = read_table(spark, source_dir, "session_sources")
+    return S.journey_sizes(S.sized_conversions(sessions, read_table(spark, source_dir, "conversions")))
+
+
 def customer_journeys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every conversion's journey: all earlier sessions of its visitor, closing row flagged."""
     inputs = load_inputs(spark, source_dir, with_responses=False)
@@ -43,12 +49,12 @@ def journeys_until(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def journey_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Journey rows per conversion."""
-    return P.journey_sizes(_parts(spark, source_dir))
+    return _sizes(spark, source_dir)
 
 
 def oversized_journeys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Journeys over 200 rows, which scoring leaves out whole."""
-    return P.oversized_journeys(_parts(spark, source_dir), 200)
+    return P.oversized_journeys(_sizes(spark, source_dir), 200)
 
 
 def conversions_without_journey(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -87,4 +93,4 @@ def session_time_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_journey_size_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Journey-size percentiles within a rank error of 0.1% of the journeys."""
-    return P.journey_size_quantiles(_parts(spark, source_dir))
+    return P.journey_size_quantiles(_sizes(spark, source_dir))

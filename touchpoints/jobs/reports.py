@@ -17,8 +17,7 @@ def _inputs(spark: SparkSession, source_dir: str) -> Inputs:
 
 
 def _native(inputs: Inputs, max_sessions: int | None = A.DEFAULT_MAX_SESSIONS) -> DataFrame:
-    parts = J.journey_parts(inputs.sessions, inputs.conversions)
-    return A.native_credit(parts, max_sessions)
+    return A.scored_credit(inputs.sessions, inputs.conversions, max_sessions)
 
 
 def native_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -88,7 +87,7 @@ def credit_by_role(spark: SparkSession, source_dir: str) -> DataFrame:
     them; the three columns add up to the channel's credit.
     """
     inputs = _inputs(spark, source_dir)
-    shares = A.role_shares(J.journey_parts(inputs.sessions, inputs.conversions))
+    shares = A.role_shares(A.scored_parts(inputs.sessions, inputs.conversions))
     return (
         shares.groupBy("channel_label")
         .agg(*[F.sum(c).alias(c) for c in ("initializer", "holder", "closer")])

@@ -53,7 +53,8 @@ journeys AS (
          holder_engagement, closer_engagement, impression_interaction,
          CASE WHEN row_number() OVER (
            PARTITION BY conversion_id
-           ORDER BY timestamp DESC, session_id DESC, holder_engagement DESC, closer_engagement DESC
+           ORDER BY timestamp DESC, session_id DESC, holder_engagement DESC, closer_engagement DESC,
+                    impression_interaction DESC, channel_label DESC NULLS LAST, revenue DESC NULLS LAST
          ) = 1 THEN 1 ELSE 0 END AS conversion,
          revenue
   FROM pairs
@@ -84,7 +85,10 @@ JOURNEYS_UNTIL_SQL = "WITH" + _journeys_cte(_range(None, "2026-02-15")) + _JOURN
 
 def _native_cte(max_sessions: int | None) -> str:
     limit = f"WHERE n <= {max_sessions}" if max_sessions is not None else ""
-    order = "timestamp, session_id, holder_engagement, closer_engagement, conversion"
+    order = (
+        "timestamp, session_id, holder_engagement, closer_engagement, impression_interaction, "
+        "channel_label NULLS FIRST, revenue NULLS FIRST, conversion"
+    )
     return f""",
 scored AS (
   SELECT j.*,
@@ -221,7 +225,8 @@ CONVERSION_JOURNEY_SUMMARY_SQL = _with(_J) + """,
 firsts AS (
   SELECT conversion_id, channel_label AS first_channel, timestamp AS first_timestamp
   FROM (SELECT *, row_number() OVER (PARTITION BY conversion_id
-                                     ORDER BY timestamp, session_id, channel_label) AS rn
+                                     ORDER BY timestamp, session_id, holder_engagement, closer_engagement,
+                                              impression_interaction, channel_label NULLS FIRST) AS rn
         FROM journeys)
   WHERE rn = 1
 ),

@@ -9,7 +9,7 @@ three roles gets an equal share of a conversion's credit:
 * closer: split evenly over sessions with ``closer_engagement = 1``; with none,
   it goes to the session flagged ``conversion = 1``.
 
-Rows are ordered by (timestamp, session_id). With ``nh``/``nc`` holder/closer
+Rows are in journey order (``journeys.JOURNEY_ORDER``). With ``nh``/``nc`` holder/closer
 rows, ``H = max(nh, 1)``, ``C = max(nc, 1)``::
 
     num = first*H*C + holder*C + closes*H
@@ -31,7 +31,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchpoints.operators.journeys import JourneyParts, _desc_order, _GROUP, _indicator
+from touchpoints.operators import sizing as S
+from touchpoints.operators.journeys import JOURNEY_ORDER, JourneyParts, _desc_order, _GROUP, _indicator, journey_parts
 
 ATTRIBUTION_COLUMNS = ["conv_id", "session_id", "ihc"]
 DEFAULT_MAX_SESSIONS = 200
@@ -78,8 +79,8 @@ def _plain_credit(plain: DataFrame, max_sessions: int | None) -> DataFrame:
 def score_rows(rows: DataFrame, max_sessions: int | None = DEFAULT_MAX_SESSIONS) -> DataFrame:
     """Native credit for any journey rows, regrouped by ``conversion_id``.
 
-    Needs ``conversion_id``, ``timestamp``, ``session_id``, the holder and
-    closer flags and ``conversion``; adds ``ihc``.
+    Needs ``conversion_id``, the columns of the journey order and
+    ``conversion``; adds ``ihc``.
     """
     if "session_count" not in rows.columns:
         rows = rows.withColumn(
@@ -132,7 +133,7 @@ def _long_split_credit(split: DataFrame, quantiles: int, accuracy: int) -> DataF
     per = split.groupBy(conv).agg(
         F.sum("_h1").alias("_nh"),
         F.sum("_c1").alias("_nc"),
-        F.min(F.struct("timestamp", "session_id", "_h1", "_c1", "conversion")).alias("_first"),
+        F.min(F.struct(*JOURNEY_ORDER, "conversion")).alias("_first"),
         F.percentile_approx(
             _ntz_seconds("_session_ts"),
             [i / quantiles for i in range(1, quantiles)],
@@ -148,11 +149,11 @@ def _long_split_credit(split: DataFrame, quantiles: int, accuracy: int) -> DataF
             )
         ),
     )
-    is_first = F.struct("timestamp", "session_id", "_h1", "_c1", "conversion") == F.col("_first")
+    is_first = F.struct(*JOURNEY_ORDER, "conversion").eqNullSafe(F.col("_first"))
     H = F.greatest(F.col("_nh"), F.lit(1)).cast("long")
     C = F.greatest(F.col("_nc"), F.lit(1)).cast("long")
     closes = F.when(F.col("_nc") > 0, F.col("_c1")).otherwise(F.col("conversion").cast("long"))
-    asc = [F.asc("timestamp"), F.asc("session_id"), F.asc("_h1"), F.asc("_c1"), F.asc("conversion")]
+    asc = [F.asc_nulls_first(c) for c in (*JOURNEY_ORDER, "conversion")]
     in_bucket = Window.partitionBy("conversion_id", "_bucket").orderBy(*asc)
     # the first key lies in one bucket; among identical copies only the first counts
     rows = rows.withColumn(
@@ -221,6 +222,18 @@ def native_credit(
     return credit
 
 
+def scored_parts(sessions: DataFrame, conversions: DataFrame, max_sessions: int | None = DEFAULT_MAX_SESSIONS) -> JourneyParts:
+    """The journeys that get native credit: those of at most ``max_sessions`` rows, or all."""
+    if max_sessions is None:
+        return journey_parts(sessions, conversions)
+    return S.limited_parts(sessions, S.written(S.sized_conversions(sessions, conversions)), max_sessions)
+
+
+def scored_credit(sessions: DataFrame, conversions: DataFrame, max_sessions: int | None = DEFAULT_MAX_SESSIONS) -> DataFrame:
+    """Native credit straight from raw sessions and conversions."""
+    return native_credit(scored_parts(sessions, conversions, max_sessions), max_sessions)
+
+
 def role_shares(
     parts: JourneyParts,
     max_sessions: int | None = DEFAULT_MAX_SESSIONS,

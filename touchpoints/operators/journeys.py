@@ -59,6 +59,10 @@ JOURNEY_COLUMNS = [
 
 FLAG_COLUMNS = ["holder_engagement", "closer_engagement", "impression_interaction"]
 
+# The order of a journey's rows, ascending with nulls first. Rows that tie in
+# all of these are equal, so no result depends on the order of the input.
+JOURNEY_ORDER = ["timestamp", "session_id", *FLAG_COLUMNS, "channel_label", "revenue"]
+
 
 @dataclass(frozen=True)
 class SkewPolicy:
@@ -223,9 +227,8 @@ def _indicator(c: str) -> Column:
 
 
 def _desc_order() -> list[Column]:
-    # Journey order is ascending (timestamp, session_id, holder, closer); the
-    # window runs it backwards so that rank 1 is the closing row.
-    return [F.desc("timestamp"), F.desc("session_id"), F.desc("_h1"), F.desc("_c1")]
+    # The window runs the journey order backwards, so that rank 1 is the closing row.
+    return [F.desc_nulls_last(c) for c in JOURNEY_ORDER]
 
 
 def _local_window(df: DataFrame) -> DataFrame:
@@ -245,6 +248,34 @@ def _local_window(df: DataFrame) -> DataFrame:
     )
 
 
+def sessions_before(
+    sessions: DataFrame, latest: DataFrame, visitors: int, policy: SkewPolicy = DEFAULT_SKEW, timed: bool = True
+) -> DataFrame:
+    """Sessions of visitors in ``latest`` (``user_id``, ``_latest``), up to that time if ``timed``.
+
+    Applied before the sessions are shuffled, so those of visitors who never
+    convert go nowhere. ``visitors`` is an upper bound of the rows of
+    ``latest``: a short table is broadcast. Beyond that, only visitors with more sessions
+    than one task should hold are (at most one for every
+    ``session_rows_per_task`` rows), and the rest meet their visitor in the shuffle.
+    """
+    in_time = event_time("event_date", "event_time") <= F.col("_latest") if timed else F.lit(True)
+    latest = latest.withColumnRenamed("user_id", "_visitor")
+    same = F.col("user_id") == F.col("_visitor")
+    if visitors <= policy.broadcast_rows:
+        return sessions.join(F.broadcast(latest), same & in_time, "left_semi")
+    crowds = sessions.groupBy("user_id").count().where(F.col("count") > policy.session_rows_per_task)
+    crowds = crowds.join(latest, same, "left").select(F.col("user_id").alias("_crowd"), "_latest")
+    kept = F.col("_crowd").isNull() | F.coalesce(F.col("_latest").isNotNull() & in_time, F.lit(False))
+    rest = sessions.join(F.broadcast(crowds), F.col("user_id") == F.col("_crowd"), "left").where(kept)
+    return rest.select(*sessions.columns).join(latest, same & in_time, "left_semi")
+
+
+def latest_conversions(conversions: DataFrame) -> DataFrame:
+    """``(user_id, _latest)``: the latest time among each visitor's prepared conversions."""
+    return conversions.groupBy("user_id").agg(F.max("_conv_ts").alias("_latest"))
+
+
 def journey_parts(
     sessions: DataFrame,
     conversions: DataFrame,
@@ -252,14 +283,14 @@ def journey_parts(
     end_date=None,
     policy: SkewPolicy = DEFAULT_SKEW,
 ) -> JourneyParts:
-    """Build journeys for conversions dated within ``[start_date, end_date]``.
+    """Build journeys of any length for conversions dated within ``[start_date, end_date]``.
 
     Bounds are ISO date strings, ``None`` or ``''`` (no bound). Sessions are
     never date-filtered: a kept conversion keeps all its earlier sessions.
+    Jobs that leave long journeys out use ``sizing.limited_parts``, which never
+    builds them.
     """
     conv = prepare_conversions(conversions, start_date, end_date)
-    sess = prepare_sessions(sessions, strip_text=False, valid_only=False)
-
     spark = conversions.sparkSession
 
     # One small job finds both key lists: hot visitors, and conversion ids
@@ -283,10 +314,17 @@ def journey_parts(
                 F.lit(None).cast("int").alias("_n_salt"),
             ).limit(cap)
         )
+        .unionByName(
+            conversions.select(F.lit("rows").alias("_k")).groupBy("_k").count().select("_k", F.col("count").cast("string").alias("_id"), F.lit(None).cast("int").alias("_n_salt"))
+        )
         .collect()
     )
     hot_rows = [(r["_id"], r["_n_salt"]) for r in found if r["_k"] == "hot"]
     shared_rows = [(r["_id"],) for r in found if r["_k"] == "shared"]
+    n_rows = sum(int(r["_id"]) for r in found if r["_k"] == "rows")
+
+    sess = prepare_sessions(sessions, strip_text=False, valid_only=False)
+    sess = sessions_before(sess, latest_conversions(conv), n_rows, policy, timed=False)
 
     def small_or_distributed(rows, schema, distributed):
         if len(rows) > policy.broadcast_rows:
@@ -320,7 +358,11 @@ def journey_parts(
         conv = conv.withColumn("_split", F.col("_split") | F.col("_shared").isNotNull()).drop(
             "_shared"
         )
+    return paired_parts(conv, sess, keys, any_split=hot is not None or shared is not None)
+
 
+def paired_parts(conv: DataFrame, sess: DataFrame, keys: list[str], any_split: bool = True) -> JourneyParts:
+    """Journeys of conversions that know their ``_salt`` and whether they are ``_split``."""
     # Shuffle the sessions (the inputs), not the journey rows: whichever join
     # Spark picks keeps this partitioning, and the per-journey windows reuse it.
     # Times are parsed and text stripped after the shuffle, spread over its
@@ -328,11 +370,11 @@ def journey_parts(
     sess = journey_session_columns(sess.repartition(*keys))
 
     # A conversion is split when its rows span several (visitor, salt) groups.
-    if hot is None and shared is None:
-        conv_plain, conv_split = conv.drop("_split"), conv.drop("_split").limit(0)
-    else:
+    if any_split:
         conv_plain = conv.where(~F.col("_split")).drop("_split")
         conv_split = conv.where(F.col("_split")).drop("_split")
+    else:
+        conv_plain, conv_split = conv.drop("_split"), conv.drop("_split").limit(0)
 
     def pair(c: DataFrame) -> DataFrame:
         joined = c.join(sess, keys).where(pairs_in_time())
@@ -346,9 +388,7 @@ def journey_parts(
     tops = (
         split_pairs.groupBy("conversion_id")
         .agg(
-            F.max(
-                F.struct("timestamp", "session_id", "_h1", "_c1", "user_id", "_salt")
-            ).alias("_win"),
+            F.max(F.struct(*JOURNEY_ORDER, "user_id", "_salt")).alias("_win"),
             F.count(F.lit(1)).alias("session_count"),
         )
     )
@@ -390,5 +430,5 @@ def build_journeys(
 
 
 def order_journeys(journeys: DataFrame) -> DataFrame:
-    """Journey rows sorted by conversion, then time, then session (a global sort)."""
-    return journeys.orderBy("conversion_id", "timestamp", "session_id")
+    """Journey rows sorted by conversion, then in journey order (a global sort)."""
+    return journeys.orderBy("conversion_id", *JOURNEY_ORDER)

@@ -28,6 +28,8 @@ def _touchpoints(rows: DataFrame, keys: list[str]) -> DataFrame:
         F.max((F.col("holder_engagement") == 1).cast("int")).alias("holder_engagement"),
         F.max((F.col("closer_engagement") == 1).cast("int")).alias("closer_engagement"),
         F.max("conversion").alias("conversion"),
+        F.max("impression_interaction").alias("impression_interaction"),
+        F.max("revenue").alias("revenue"),
         F.count(F.lit(1)).alias("_members"),
     )
 

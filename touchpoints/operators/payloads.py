@@ -2,7 +2,7 @@
 
 A body is one JSON object whose only key ``customer_journeys`` holds the
 batch's journey rows, each with the nine journey columns under their names,
-nulls written as null, ordered by conversion_id, timestamp and session_id.
+nulls written as null, ordered by conversion_id, then in journey order.
 A batch holds at most ``max_sessions`` rows, so collecting one batch into one
 array is bounded by the batch limit, not by the data.
 """
@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchpoints.operators.journeys import JOURNEY_COLUMNS
+from touchpoints.operators import batching as B
+from touchpoints.operators import sizing as S
+from touchpoints.operators.journeys import JOURNEY_COLUMNS, JOURNEY_ORDER
 
 # Sort key first, so that sorting the structs orders the rows.
-_BODY_FIELDS = ["conversion_id", "timestamp", "session_id"] + [
-    c for c in JOURNEY_COLUMNS if c not in ("conversion_id", "timestamp", "session_id")
-]
+_BODY_FIELDS = ["conversion_id", *JOURNEY_ORDER, "conversion"]
 
 
 def batched_rows(journey_rows: DataFrame, assignment: DataFrame) -> DataFrame:
@@ -47,3 +47,11 @@ def request_bodies(journey_rows: DataFrame, assignment: DataFrame) -> DataFrame:
             ).alias("body"),
         )
     )
+
+
+def packed_bodies(
+    sessions: DataFrame, sized: DataFrame, max_sessions: int = B.DEFAULT_MAX_SESSIONS, max_conversions: int = B.DEFAULT_MAX_CONVERSIONS
+) -> DataFrame:
+    """Pack the journeys of stored sized conversions and write the body of every batch."""
+    assignment = B.assign_batches(S.journey_sizes(sized), max_sessions, max_conversions)
+    return request_bodies(S.limited_parts(sessions, sized, max_sessions).rows(), assignment)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from touchpoints.functions.text import strip_ws
 from touchpoints.functions.timeparse import event_time
-from touchpoints.operators.journeys import JourneyParts, prepare_sessions
+from touchpoints.operators.journeys import JOURNEY_ORDER, JourneyParts, prepare_sessions
 
 SESSION_RAW_COLUMNS = [
     "session_id",
@@ -26,18 +26,13 @@ SESSION_RAW_COLUMNS = [
 ]
 
 
-def journey_sizes(parts: JourneyParts) -> DataFrame:
-    """``(conversion_id, session_count)``: journey rows per conversion, repeats included."""
-    return parts.sizes().select("conversion_id", F.col("session_count").cast("long"))
-
-
-def oversized_journeys(parts: JourneyParts, max_sessions: int = 200) -> DataFrame:
+def oversized_journeys(sizes: DataFrame, max_sessions: int = 200) -> DataFrame:
     """Journeys with more than ``max_sessions`` rows; exactly the limit is not oversized."""
-    return journey_sizes(parts).where(F.col("session_count") > max_sessions)
+    return sizes.where(F.col("session_count") > max_sessions)
 
 
 def journey_size_quantiles(
-    parts: JourneyParts,
+    sizes: DataFrame,
     percentiles: tuple[float, ...] = (0.5, 0.9, 0.99, 0.999),
     accuracy: int = 10_000,
 ) -> DataFrame:
@@ -46,7 +41,6 @@ def journey_size_quantiles(
     ``percentile_approx`` keeps a mergeable sketch per partition, so no task
     ever sees all sizes.
     """
-    sizes = journey_sizes(parts)
     arr = F.percentile_approx("session_count", list(percentiles), accuracy)
     wanted = F.array(*[F.lit(float(p)) for p in percentiles])
     return (
@@ -101,7 +95,7 @@ def session_journey_fanout(parts: JourneyParts) -> DataFrame:
 def conversion_journey_summary(parts: JourneyParts) -> DataFrame:
     """One row per journey: size, first and closing touch, engagement counts, revenue."""
     rows = parts.rows()
-    first = F.min(F.struct("timestamp", "session_id", "channel_label")).alias("_first")
+    first = F.min(F.struct(*JOURNEY_ORDER)).alias("_first")
     closing = F.max(
         F.when(F.col("conversion") == 1, F.struct("timestamp", "channel_label"))
     ).alias("_closing")
@@ -149,18 +143,14 @@ def session_time_rejects(sessions: DataFrame) -> DataFrame:
 
 
 def outcome_of_conversions(
-    sessions: DataFrame, conversions: DataFrame, parts: JourneyParts, max_sessions: int = 200
+    sessions: DataFrame, conversions: DataFrame, sizes: DataFrame, max_sessions: int = 200
 ) -> DataFrame:
     """Conversion rows and revenue by what a native run does with them.
 
     ``no_time``, ``no_session``, ``oversized`` (journey over ``max_sessions``
     rows) or ``credited``; all four always present.
     """
-    oversize = (
-        journey_sizes(parts)
-        .where(F.col("session_count") > max_sessions)
-        .select("conversion_id", F.lit(True).alias("_over"))
-    )
+    oversize = oversized_journeys(sizes, max_sessions).select("conversion_id", F.lit(True).alias("_over"))
     rows = _pairing_reason(sessions, conversions).withColumn("_cid", strip_ws("conv_id"))
     classified = rows.join(oversize, rows._cid == oversize.conversion_id, "left").select(
         "revenue",

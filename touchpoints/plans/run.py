@@ -31,10 +31,10 @@ from touchpoints.operators import attribution as A
 from touchpoints.operators import batching as B
 from touchpoints.operators import journeys as J
 from touchpoints.operators import payloads as PL
-from touchpoints.operators import profiling as P
 from touchpoints.operators import quality as Q
 from touchpoints.operators import reporting as R
 from touchpoints.operators import responses as RS
+from touchpoints.operators import sizing as S
 from touchpoints.sources.store import TableStore
 from touchpoints.sources.tables import ATTRIBUTION, CHANNEL_REPORT, Inputs
 
@@ -182,12 +182,14 @@ def run_native(
     parse_bound(start_date, "start_date")  # fail before anything is written
     parse_bound(end_date, "end_date")
     ensure_tables(store)
-    parts = J.journey_parts(inputs.sessions, inputs.conversions, start_date, end_date, policy)
     before = store.latest(ATTRIBUTION_TABLE)
-    # credit and journey sizes in one job: the session shuffle is shared
-    store.replace_many(
-        {ATTRIBUTION_TABLE: A.native_credit(parts, max_sessions), SIZES_TABLE: P.journey_sizes(parts)}
-    )
+    sized = S.written(S.sized_conversions(inputs.sessions, inputs.conversions, start_date, end_date, policy))
+    if max_sessions is None:
+        parts = J.journey_parts(inputs.sessions, inputs.conversions, start_date, end_date, policy)
+    else:
+        parts = S.limited_parts(inputs.sessions, sized, max_sessions, policy)
+    # credit and journey sizes in one job
+    store.replace_many({ATTRIBUTION_TABLE: A.native_credit(parts, max_sessions), SIZES_TABLE: S.journey_sizes(sized)})
     _warn_on_sums(store)
     report_from_store(store, inputs)
     final, path = export_report(store)
@@ -205,6 +207,21 @@ def _warn_on_sums(store: TableStore) -> int:
     return bad
 
 
+def archive_requests(
+    inputs: Inputs,
+    store: TableStore,
+    start_date=None,
+    end_date=None,
+    max_sessions: int = B.DEFAULT_MAX_SESSIONS,
+    max_conversions: int = B.DEFAULT_MAX_CONVERSIONS,
+) -> DataFrame:
+    """Pack the journeys and store the body of every request; returns the archive."""
+    sized = S.written(S.sized_conversions(inputs.sessions, inputs.conversions, start_date, end_date))
+    store.replace(SIZES_TABLE, S.journey_sizes(sized), count=False)
+    store.replace(ARCHIVE_TABLE, PL.packed_bodies(inputs.sessions, sized, max_sessions, max_conversions), count=False)
+    return store.read(ARCHIVE_TABLE)
+
+
 def run_from_responses(
     spark: SparkSession,
     inputs: Inputs,
@@ -224,13 +241,8 @@ def run_from_responses(
         raise ValueError("run_from_responses needs the score_responses input")
     parse_bound(start_date, "start_date")
     parse_bound(end_date, "end_date")
-    parts = J.journey_parts(inputs.sessions, inputs.conversions, start_date, end_date).persist()
-    try:
-        store.replace(SIZES_TABLE, P.journey_sizes(parts), count=False)
-        assignment = B.assign_batches(store.read(SIZES_TABLE), max_sessions, max_conversions)
-        store.replace(ARCHIVE_TABLE, PL.request_bodies(parts.rows(), assignment), count=False)
-    finally:
-        parts.unpersist()
+    ensure_tables(store)
+    archive_requests(inputs, store, start_date, end_date, max_sessions, max_conversions)
     store.replace(FAILURES_TABLE, RS.failed_requests(inputs.responses), count=False)
     before = store.latest(ATTRIBUTION_TABLE)
     store_attribution(store, RS.response_records(inputs.responses))
