@@ -68,3 +68,9 @@ def run_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """The one-row summary a full native run stores."""
     inputs = load_inputs(spark, source_dir, with_responses=False)
     return RUN.run_native(spark, inputs, _store(spark, "run-summary")).summary
+
+
+def attribution_cleaned_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole native job on cleaned inputs; returns the exported report."""
+    inputs = load_inputs(spark, source_dir, with_responses=False)
+    return RUN.run_cleaned(inputs, _store(spark, "cleaned-run")).report

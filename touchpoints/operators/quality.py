@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from touchpoints.functions.text import channel_normal_form, has_outer_ws
 from touchpoints.functions.timeparse import event_time
+from touchpoints.operators import responses as RS
 
 WEIGHT_TOLERANCE = 0.01
 
@@ -62,12 +63,10 @@ def input_checks(
         _count_if(F.coalesce(has_outer_ws("session_id"), F.lit(False))).alias("padded_text"),
         _count_if(F.col("_known").isNull()).alias("orphan"),
     )
-    r = responses.agg(
+    r = RS.with_repeated_keys(responses).agg(
         _count_if(F.col("status_code").isNull()).alias("no_response"),
         _count_if(F.col("status_code").isNotNull() & (F.col("status_code") != 200)).alias("bad_status"),
-        _count_if((F.col("status_code") == 200) & F.try_parse_json("body").isNull()).alias(
-            "malformed_body"
-        ),
+        _count_if(RS.malformed_body()).alias("malformed_body"),
         (F.count(F.lit(1)) - F.count_distinct("response_id")).cast("long").alias("redelivered"),
     )
 

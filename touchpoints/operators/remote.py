@@ -7,8 +7,11 @@ status, an error, a timeout) becomes a row with its reason and never stops the
 job. The endpoint, its key and headers live only in the transport object; they
 never enter a column, a log or the archive.
 
-Sending is a side effect, so the responses are written once and read back
-(see ``score_and_store``): retried tasks or a second action never resend.
+Sending is a side effect, so the responses are written once and read back (see
+``score_and_store``): a second action never resends. A task that Spark repeats does
+send its requests again, but only the answers of the attempt that ends well
+are stored, so each request counts once. ``HttpTransport`` names every request in an
+``Idempotency-Key`` header, by which a service can recognise repeats.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from __future__ import annotations
 import urllib.error
 import urllib.parse
 import urllib.request
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
@@ -33,12 +37,16 @@ Transport = Callable[..., tuple]
 
 @dataclass
 class HttpTransport:
-    """POST a JSON body to ``url`` with optional query parameters and headers."""
+    """POST a JSON body to ``url`` with optional query parameters and headers.
+
+    ``run`` tells the requests of this transport from those of other runs.
+    """
 
     url: str
     params: dict = field(default_factory=dict)
     headers: dict = field(default_factory=dict)
     timeout: float = 60.0
+    run: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     def __call__(self, batch_id: int, body: str, **_: object) -> tuple:
         query = urllib.parse.urlencode(self.params)
@@ -46,7 +54,7 @@ class HttpTransport:
         req = urllib.request.Request(
             target,
             data=body.encode("utf-8"),
-            headers={"Content-Type": "application/json", **self.headers},
+            headers={"Content-Type": "application/json", "Idempotency-Key": f"{self.run}-{batch_id}", **self.headers},
             method="POST",
         )
         try:

@@ -21,9 +21,15 @@ FAILURE_REASONS = ("transport", "status", "malformed")
 OUTCOMES = ("ok", "empty", "transport", "status", "malformed")
 
 
+def with_repeated_keys(responses: DataFrame) -> DataFrame:
+    """The same rows; from now on, the session accepts JSON objects that repeat a key."""
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return responses
+
+
 def distinct_responses(responses: DataFrame) -> DataFrame:
     """One row per ``response_id``."""
-    return responses.dropDuplicates(["response_id"])
+    return with_repeated_keys(responses).dropDuplicates(["response_id"])
 
 
 def _parsed_body() -> F.Column:
@@ -33,6 +39,11 @@ def _parsed_body() -> F.Column:
     return F.when(alone, F.try_parse_json("body"))
 
 
+def malformed_body() -> F.Column:
+    """Whether the body of an answer with status 200 is no valid JSON."""
+    return F.coalesce((F.col("status_code") == 200) & _parsed_body().isNull(), F.lit(False))
+
+
 def _failure_reason() -> F.Column:
     return (
         F.when(F.col("status_code").isNull(), F.lit("transport"))
@@ -48,7 +59,7 @@ def response_records(responses: DataFrame, deduplicate: bool = True) -> DataFram
     ``conversion_id``. Text is kept exactly; a null ``ihc`` stays null;
     repeated records stay repeated.
     """
-    src = distinct_responses(responses) if deduplicate else responses
+    src = distinct_responses(responses) if deduplicate else with_repeated_keys(responses)
     parsed = src.where(F.col("status_code") == 200).select(
         "response_id",
         F.try_variant_get(_parsed_body(), "$.value", "array<variant>").alias("_arr"),
@@ -67,7 +78,7 @@ def response_records(responses: DataFrame, deduplicate: bool = True) -> DataFram
 
 def failed_requests(responses: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Responses that scored nothing because the request failed, with the reason."""
-    src = distinct_responses(responses) if deduplicate else responses
+    src = distinct_responses(responses) if deduplicate else with_repeated_keys(responses)
     return src.select(
         "response_id", "request_no", "status_code", "error", _failure_reason().alias("reason")
     ).where(F.col("reason").isNotNull())

@@ -15,6 +15,8 @@ Scorers:
 * ``responses``: recorded answers of the external scoring service. Journeys
   are still packed into request batches and their bodies archived, as a live
   run would send them.
+* ``service``: a live service behind a transport. What it failed to answer can be
+  sent again later (``resend_failed``).
 """
 
 from __future__ import annotations
@@ -29,12 +31,14 @@ from touchpoints.functions.text import strip_ws
 from touchpoints.functions.timeparse import parse_bound
 from touchpoints.operators import attribution as A
 from touchpoints.operators import batching as B
+from touchpoints.operators import cleaning as C
 from touchpoints.operators import journeys as J
 from touchpoints.operators import payloads as PL
 from touchpoints.operators import quality as Q
 from touchpoints.operators import reporting as R
 from touchpoints.operators import responses as RS
 from touchpoints.operators import sizing as S
+from touchpoints.operators.remote import Transport, score_and_store
 from touchpoints.sources.store import TableStore
 from touchpoints.sources.tables import ATTRIBUTION, CHANNEL_REPORT, Inputs
 
@@ -44,6 +48,10 @@ ATTRIBUTION_TABLE = "attribution_customer_journey"
 REPORT_TABLE = "channel_reporting"
 SUMMARY_TABLE = "run_summary"
 ARCHIVE_TABLE = "request_payloads"
+ANSWERS_TABLE = "score_answers"
+RESENT_TABLE = "resent_payloads"
+RESENT_ANSWERS_TABLE = "resent_answers"
+QUARANTINE_TABLE = "quarantined_rows"
 FAILURES_TABLE = "failed_score_requests"
 EXPORT_NAME = "channel_reporting"
 
@@ -66,7 +74,7 @@ class RunResult:
 
     report: DataFrame
     export_path: str | None
-    summary: DataFrame
+    summary: DataFrame | None
     stored_attribution: bool
 
 
@@ -222,6 +230,22 @@ def archive_requests(
     return store.read(ARCHIVE_TABLE)
 
 
+def _credited_run(
+    spark: SparkSession, inputs: Inputs, store: TableStore, responses: DataFrame, max_sessions: int, max_conversions: int
+) -> RunResult:
+    """The rest of a run once its answers are known: failures, credit, report, export, summary."""
+    store.replace(FAILURES_TABLE, RS.failed_requests(responses), count=False)
+    before = store.latest(ATTRIBUTION_TABLE)
+    store_attribution(store, RS.response_records(responses))
+    report_from_store(store, inputs)
+    final, path = export_report(store)
+    store.replace(
+        SUMMARY_TABLE, _summary(spark, inputs, store, max_sessions, max_conversions), count=False
+    )
+    after = store.latest(ATTRIBUTION_TABLE)
+    return RunResult(final, path, store.read(SUMMARY_TABLE), after != before)
+
+
 def run_from_responses(
     spark: SparkSession,
     inputs: Inputs,
@@ -243,13 +267,94 @@ def run_from_responses(
     parse_bound(end_date, "end_date")
     ensure_tables(store)
     archive_requests(inputs, store, start_date, end_date, max_sessions, max_conversions)
-    store.replace(FAILURES_TABLE, RS.failed_requests(inputs.responses), count=False)
+    return _credited_run(spark, inputs, store, inputs.responses, max_sessions, max_conversions)
+
+
+def run_with_service(
+    spark: SparkSession,
+    inputs: Inputs,
+    store: TableStore,
+    transport: Transport,
+    start_date=None,
+    end_date=None,
+    max_sessions: int = B.DEFAULT_MAX_SESSIONS,
+    max_conversions: int = B.DEFAULT_MAX_CONVERSIONS,
+    concurrency: int = 4,
+) -> RunResult:
+    """The whole job with a live scoring service, reached through ``transport``.
+
+    Exactly the archived bodies are sent. Every request has one stored answer,
+    however often it was sent; failed requests are listed and the run goes on.
+    """
+    parse_bound(start_date, "start_date")
+    parse_bound(end_date, "end_date")
+    ensure_tables(store)
+    archive = archive_requests(inputs, store, start_date, end_date, max_sessions, max_conversions)
+    answers = score_and_store(store, ANSWERS_TABLE, archive.select("batch_id", "body"), transport, concurrency)
+    return _credited_run(spark, inputs, store, answers, max_sessions, max_conversions)
+
+
+def unanswered_conversions(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """``conversion_id`` of every conversion named in a request that failed or was never answered."""
+    answered = RS.distinct_responses(responses).select("response_id")
+    failed = RS.failed_requests(responses).select("response_id")
+    lost = requests.join(answered.join(failed, "response_id", "left_anti"), "response_id", "left_anti")
+    return lost.select(F.explode("journey_rows.conversion_id").alias("conversion_id")).where("conversion_id is not null").distinct()
+
+
+def resend_failed(
+    inputs: Inputs,
+    requests: DataFrame,
+    store: TableStore,
+    transport: Transport,
+    max_sessions: int = B.DEFAULT_MAX_SESSIONS,
+    max_conversions: int = B.DEFAULT_MAX_CONVERSIONS,
+    concurrency: int = 4,
+) -> int:
+    """Send the conversions of failed requests again and add their credit to the stored attribution.
+
+    ``requests`` has ``response_id`` and ``journey_rows``; ``inputs.responses``
+    records how they ended. Conversions that have stored credit aren't sent, so a
+    second call sends only what failed again. Their journeys are built anew from
+    the inputs and packed into new requests, which are archived before sending. Stored rows
+    stay as they are. Returns the number of requests sent.
+    """
+    stored = store.read(ATTRIBUTION_TABLE, ATTRIBUTION)
+    lost = unanswered_conversions(requests, inputs.responses)
+    open_ids = lost.join(stored.select(F.col("conv_id").alias("conversion_id")), "conversion_id", "left_anti")
+    named = inputs.conversions.join(open_ids, strip_ws("conv_id") == F.col("conversion_id"), "left_semi")
+    sized = S.written(S.sized_conversions(inputs.sessions, named))
+    store.replace(RESENT_TABLE, PL.packed_bodies(inputs.sessions, sized, max_sessions, max_conversions))
+    sent = store.rows(RESENT_TABLE)
+    if not sent:
+        return 0
+    bodies = store.read(RESENT_TABLE).select("batch_id", "body")
+    answers = score_and_store(store, RESENT_ANSWERS_TABLE, bodies, transport, concurrency)
+    store.replace(FAILURES_TABLE, RS.failed_requests(answers), count=False)
+    added = RS.response_records(answers).select(*A.ATTRIBUTION_COLUMNS)
+    store.replace(ATTRIBUTION_TABLE, stored.unionByName(added))
+    _warn_on_sums(store)
+    return sent
+
+
+def run_cleaned(inputs: Inputs, store: TableStore, max_sessions: int | None = A.DEFAULT_MAX_SESSIONS) -> RunResult:
+    """The native job on cleaned inputs; rows it can't use are set aside and never stop it.
+
+    Sessions in quarantine join no journey but count in the report; conversions in
+    quarantine count nowhere. Each session's cost counts once.
+    """
+    ensure_tables(store)
+    names = ("clean_session_sources", "clean_conversions", "clean_session_costs")
+    found = C.cleaned_inputs(inputs)
+    for name, df in zip(names, (found.sessions, found.conversions, found.costs), strict=True):
+        store.replace(name, df, count=False)
+    clean = Inputs(*map(store.read, names))
+    store.replace(QUARANTINE_TABLE, C.quarantined(clean), count=False)
+    usable = Inputs(clean.sessions, clean.conversions.where(C.conversion_fault().isNull()), clean.costs)
+    credit = A.scored_credit(clean.sessions.where(C.session_fault().isNull()), usable.conversions, max_sessions)
     before = store.latest(ATTRIBUTION_TABLE)
-    store_attribution(store, RS.response_records(inputs.responses))
-    report_from_store(store, inputs)
+    store.replace(ATTRIBUTION_TABLE, credit)
+    _warn_on_sums(store)
+    report_from_store(store, usable, cost_mode="once")
     final, path = export_report(store)
-    store.replace(
-        SUMMARY_TABLE, _summary(spark, inputs, store, max_sessions, max_conversions), count=False
-    )
-    after = store.latest(ATTRIBUTION_TABLE)
-    return RunResult(final, path, store.read(SUMMARY_TABLE), after != before)
+    return RunResult(final, path, None, store.latest(ATTRIBUTION_TABLE) != before)
