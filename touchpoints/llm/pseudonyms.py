@@ -106,7 +106,7 @@ class Pseudonyms:
         digits = re.sub(r"\D", "", found)
         if not 8 <= len(digits) <= 15:
             return found
-        lead = len(re.match(r"\+?(\d{0,3})", found)[1]) if found[0] == "+" and not found[1:].isdigit() else 0
+        lead = len(COUNTRY.match(digits)[0]) if found[0] == "+" else 0
         return _fill(found, digits[:lead] + self._digits("phone", digits[lead:]))  # the country stays
 
     def _ssn(self, found: str) -> str:
@@ -214,7 +214,9 @@ class Pseudonyms:
         return "".join([*out, text[done:]])
 
 
-SECRET = r"""((?i:password|passwd|secret|token|api[_-]?key)["']?\s{0,3}[=:]\s{0,3}["']?)([A-Za-z0-9+/_-]{8,})"""
+SECRET = r"""((?i:password|passwd|secret|token|api[_-]?key)["']?\s{0,3}[=:]\s{0,3}["']?)([^\s"']{8,})"""
+#: Country codes of phone numbers: one digit, these with two, all others three.
+COUNTRY = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
 _IP = r"\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 _DATE = r"(?:\d{4}(?:-\d\d-|/\d\d/|\.\d\d\.)\d\d|\d\d(?:-\d\d-|/\d\d/|\.\d\d\.)\d{4})(?![/-]?\d)"
 _SSN = r"\d{3}-\d\d-\d{4}(?!-?\d)"

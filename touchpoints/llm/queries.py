@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,8 +60,10 @@ def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The secret that decides the pseudonyms, from the session; unset, a key that is no secret."""
-    return spark.conf.get("spark.touchpoints.pseudonymKey", "touchpoints")
+    """The secret that decides the pseudonyms, from the session; unset, the session gets a random one."""
+    if not spark.conf.get("spark.touchpoints.pseudonymKey", None):
+        spark.conf.set("spark.touchpoints.pseudonymKey", secrets.token_hex(32))
+    return spark.conf.get("spark.touchpoints.pseudonymKey")
 
 
 def pseudonymised_documents(spark: SparkSession, source_dir: str) -> DataFrame:

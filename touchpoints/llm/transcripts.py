@@ -10,6 +10,7 @@ turn; the most likely explanation (Viterbi) gives the turns.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,15 +34,20 @@ SYMBOLS = KINDS * 2 * 3 * 2
 
 
 def observe(lines: list[str]) -> tuple[np.ndarray, list[int]]:
-    """The symbol that each line shows, and where its text begins after the marker."""
+    """The symbol that each line shows, and where its text begins after the marker.
+
+    An unknown name that marks a single line may be part of the text ("Warning: ..."), and stays in it.
+    """
     symbols, begins, names, blank = [], [], {}, True
-    for line in lines:
+    markers = [_MARKER.match(line) for line in lines]
+    called = [(found["a"] or found["b"]).lower() if found else None for found in markers]
+    times = Counter(called)
+    for line, found, name in zip(lines, markers, called, strict=True):
         kind, begin = 0, 0
-        if found := _MARKER.match(line):
-            name = (found["a"] or found["b"]).lower()
+        if found:
             known = _ROLE_OF.get(name)
             kind = 1 + known if known is not None else 4 + min(names.setdefault(name, len(names)), 1)
-            begin = found.end()
+            begin = found.end() if known is not None or times[name] > 1 else 0
         size = np.searchsorted((80, 400), len(line) - begin)
         symbols.append(((kind * 2 + blank) * 3 + int(size)) * 2 + line.rstrip().endswith("?"))
         begins.append(begin)
