@@ -1,10 +1,10 @@
 """Journey sizes from running counts, and journeys built only where they are short enough.
 
 A journey's size is the number of its visitor's sessions up to the conversion,
-so it can be read off a running count of sessions. Sessions and conversions are
-laid on one time line per visitor and hour; a conversion's size is the count
-within its hour plus the totals of the hours before. No journey row is built, and one
-visitor's hours are spread over the tasks however many sessions it has.
+so it can be read off a running count of sessions. Sessions are first counted per
+visitor and second, on the map side too; conversions are then laid on the same time line. No
+journey row is built, and a visitor's time line holds at most one row per second of the
+period and one per conversion, however many sessions it has.
 
 Jobs that leave out journeys over a limit know the sizes first and pair only
 the conversions that stay. Every visitor then brings at most the limit's number
@@ -21,11 +21,6 @@ from touchpoints.operators import journeys as J
 from touchpoints.session import new_workspace
 
 
-def _hour(ts: str) -> Column:
-    """Hours since 1970 of a zone-less time, read field by field."""
-    return F.unix_date(F.to_date(ts)) * 24 + F.hour(ts)
-
-
 def _failing(conversion_id: str) -> Column:
     message = F.concat(F.lit("null engagement flag in the journey of "), F.coalesce(conversion_id, F.lit("null")))
     return F.raise_error(message).cast("boolean")
@@ -44,26 +39,15 @@ def sized_conversions(
     sess = J.sessions_before(
         J.prepare_sessions(sessions, strip_text=False, valid_only=False), J.latest_conversions(conv), conversions.count(), policy, timed=False
     )
-    none = F.lit(None)
-    timed = sess.select(
-        "user_id", event_time("event_date", "event_time").alias("_ts"), F.lit(1).alias("_n"), missing.alias("_missing"),
-        none.cast("string").alias("conversion_id"), none.cast("double").alias("revenue"),
-    ).where(F.col("_ts").isNotNull())
-    marks = conv.select("user_id", F.col("_conv_ts").alias("_ts"), F.lit(0).alias("_n"), F.lit(0).alias("_missing"), "conversion_id", "revenue")
-    line = timed.withColumn("_mark", F.lit(False)).unionByName(marks.withColumn("_mark", F.lit(True))).withColumn("_hour", _hour("_ts"))
-
-    up_to_now = Window.partitionBy("user_id", "_hour").orderBy("_ts").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    within = line.withColumns({"_n": F.sum("_n").over(up_to_now), "_missing": F.max("_missing").over(up_to_now)}).where("_mark")
-
-    earlier = Window.partitionBy("user_id").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = line.groupBy("user_id", "_hour").agg(F.sum("_n").alias("_n"), F.max("_missing").alias("_missing"))
-    before = hours.select("user_id", "_hour", F.sum("_n").over(earlier).alias("_n_before"), F.max("_missing").over(earlier).alias("_missing_before"))
-
-    counted = within.join(before, ["user_id", "_hour"])
-    fine = F.when(F.greatest("_missing", "_missing_before") == 1, _failing("conversion_id")).otherwise(True)
-    return counted.where(fine).select(
-        "conversion_id", "user_id", "revenue", F.col("_ts").alias("_conv_ts"), (F.col("_n") + F.coalesce("_n_before", F.lit(0))).alias("_rows")
-    ).where("_rows > 0")
+    timed = sess.select("user_id", event_time("event_date", "event_time").alias("_conv_ts"), missing.alias("_missing"))
+    seconds = timed.where(F.col("_conv_ts").isNotNull()).groupBy("user_id", "_conv_ts").agg(
+        F.count(F.lit(1)).alias("_rows"), F.max("_missing").alias("_missing")
+    )
+    line = seconds.unionByName(conv.withColumn("_mark", F.lit(True)), allowMissingColumns=True)
+    up_to_now = Window.partitionBy("user_id").orderBy("_conv_ts").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = line.withColumns({c: F.sum(c).over(up_to_now) for c in ("_rows", "_missing")}).where("_mark AND _rows > 0")
+    fine = F.when(F.col("_missing") > 0, _failing("conversion_id")).otherwise(True)
+    return counted.where(fine).select("conversion_id", "user_id", "revenue", "_conv_ts", "_rows")
 
 
 def journey_sizes(sized: DataFrame) -> DataFrame:
