@@ -3,7 +3,7 @@
 The histogram of lengths, which has at most `capacity` rows, decides the
 layout on Spark's driver: a configuration linear program (how often to use each
 combination of lengths) is solved by multiplicative weights, where a knapsack
-over the current weights prices the next combination. The solution is rounded
+over the current weights prices the next combinations. The solution is rounded
 down to whole sequences, and what is left goes to the fullest sequence that
 has room. Spark then ranks the items of each length and gives each its place.
 """
@@ -26,8 +26,8 @@ RANKED_TOGETHER = 200_000
 Layout = list[tuple[int, dict[int, int]]]
 
 
-def _best_fill(lengths: np.ndarray, values: np.ndarray, capacity: int) -> dict[int, int]:
-    """Unbounded knapsack: the most valuable combination of lengths within the capacity."""
+def _best_fills(lengths: np.ndarray, values: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """Unbounded knapsack: the greatest value that fits each room, and the item to take there (-1: none)."""
     best, choice = np.zeros(capacity + 1), np.full(capacity + 1, -1)
     fits = np.searchsorted(lengths, np.arange(capacity + 1), "right")
     for room in range(1, capacity + 1):
@@ -36,48 +36,60 @@ def _best_fill(lengths: np.ndarray, values: np.ndarray, capacity: int) -> dict[i
             worth = best[room - lengths[:n]] + values[:n]
             if worth[at := int(np.argmax(worth))] > best[room]:
                 best[room], choice[room] = worth[at], at
-    fill, room = Counter(), capacity
+    return best, choice
+
+
+def _fill(lengths: np.ndarray, choice: np.ndarray, room: int) -> Counter:
+    """The items behind the greatest value for a room: how often each is taken."""
+    fill = Counter()
     while room > 0:
         if choice[room] < 0:
             room -= 1
         else:
-            fill[int(lengths[choice[room]])] += 1
+            fill[int(choice[room])] += 1
             room -= int(lengths[choice[room]])
-    return dict(fill)
+    return fill
 
 
-def fractional_layout(counts: dict[int, int], capacity: int, rounds: int = 120, rate: float = 1.0) -> list[tuple[float, dict[int, int]]]:
-    """Approximate solution of the configuration program: fractions of combinations that cover the lengths.
+def fractional_layout(counts: dict[int, int], capacity: int, rate: float = 0.1, near: float = 0.03) -> list[tuple[float, dict[int, int]]]:
+    """Approximate solution of the configuration program: fractions of combinations that cover every length.
 
     A length starts with a weight a little above its share of the capacity if it is
-    long, so that short items are left to fill gaps. Each round adds the
-    combination of the greatest total weight, as often as its scarcest length
-    allows, and lowers the weights of the lengths by the share it has covered.
+    long, so that short items are left to fill gaps. One knapsack a round prices, for
+    each open length, the best combination that holds it. Those within `near` of the
+    best are used as often as their scarcest length allows, and the weights fall by the
+    share that the round has covered. Every round closes a length at least, so
+    there are at most as many rounds as lengths.
     """
     lengths = np.array(sorted(counts))
     needed = np.array([counts[x] for x in lengths.tolist()], float)
-    weights, covered = (lengths / capacity) ** 1.2, np.zeros(len(lengths))
+    weights, left = (lengths / capacity) ** 1.2, needed.copy()
     used: dict[tuple, float] = defaultdict(float)
-    for _ in range(rounds):
-        open_ = covered < 1 - 1e-9
-        if not open_.any():
-            break
-        fill = _best_fill(lengths[open_], weights[open_], capacity)
-        at = np.searchsorted(lengths, list(fill))
-        times = np.array(list(fill.values()))
-        step = float(np.min((1 - covered[at]) * needed[at] / times))
-        share = step * times / needed[at]
-        covered[at] += share
-        weights[at] *= np.exp(-rate * share)
-        used[tuple(sorted(fill.items()))] += step
+    while len(open_ := np.flatnonzero(left)):
+        sizes, before = lengths[open_], left.copy()
+        best, choice = _best_fills(sizes, weights[open_], capacity)
+        worth = weights[open_] + best[capacity - sizes]
+        for at in np.argsort(-worth, kind="stable").tolist():
+            if worth[at] < (1 - near) * worth.max():
+                break
+            fill = _fill(sizes, choice, capacity - int(sizes[at]))
+            fill[at] += 1
+            held, times = open_[list(fill)], np.array(list(fill.values()))
+            step = left[held] / times
+            if step.min() > 0:
+                left[held] -= step.min() * times
+                left[held[np.argmin(step)]] = 0
+                used[tuple(sorted(zip(lengths[held].tolist(), times.tolist(), strict=True)))] += float(step.min())
+        left[left <= 1e-12 * needed] = 0
+        weights *= np.exp(-rate * (before - left) / needed)
     return [(x, dict(fill)) for fill, x in used.items()]
 
 
-def layout(counts: dict[int, int], capacity: int, rounds: int = 120) -> Layout:
+def layout(counts: dict[int, int], capacity: int) -> Layout:
     """Whole sequences that hold `counts[length]` items of each length exactly."""
     left = Counter({k: v for k, v in counts.items() if v})
     bins: dict[int, list[list]] = defaultdict(list)  # by free room: [copies, combination]
-    for x, fill in fractional_layout(dict(left), capacity, rounds) if left else []:
+    for x, fill in fractional_layout(dict(left), capacity) if left else []:
         copies = min([int(x + 1e-6), *(left[k] // n for k, n in fill.items())])
         if copies:
             left.subtract({k: n * copies for k, n in fill.items()})
@@ -121,7 +133,7 @@ class Places:
         return sequences[at] + turn, offsets[at] + copy * length
 
 
-def pack(items: DataFrame, capacity: int, length: str = "length", rounds: int = 120) -> DataFrame:
+def pack(items: DataFrame, capacity: int, length: str = "length") -> DataFrame:
     """Add sequence_id and offset to every item; sequences are gapless from offset 0.
 
     `items` is read several times, so give a written table. Columns named
@@ -130,7 +142,7 @@ def pack(items: DataFrame, capacity: int, length: str = "length", rounds: int =
     """
     fits = F.col(length).between(1, capacity)
     counts = {r[0]: r[1] for r in items.filter(fits).groupBy(F.col(length).cast("long")).count().collect()}
-    places = Places(layout(counts, capacity, rounds))
+    places = Places(layout(counts, capacity))
     names = [c for c in items.columns if c not in ("sequence_id", "offset")]
 
     # items of a frequent length are ranked in several groups, one after the other
