@@ -74,3 +74,8 @@ def attribution_cleaned_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """The whole native job on cleaned inputs; returns the exported report."""
     inputs = load_inputs(spark, source_dir, with_responses=False)
     return RUN.run_cleaned(inputs, _store(spark, "cleaned-run")).report
+
+
+def attribution_run_with_fallback(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole job on recorded answers, with native credit where an answer is missing or faulty."""
+    return RUN.run_with_fallback(load_inputs(spark, source_dir), _store(spark, "fallback-run")).report

@@ -32,6 +32,7 @@ from touchpoints.functions.timeparse import parse_bound
 from touchpoints.operators import attribution as A
 from touchpoints.operators import batching as B
 from touchpoints.operators import cleaning as C
+from touchpoints.operators import fallback as FB
 from touchpoints.operators import journeys as J
 from touchpoints.operators import payloads as PL
 from touchpoints.operators import quality as Q
@@ -51,6 +52,9 @@ ARCHIVE_TABLE = "request_payloads"
 ANSWERS_TABLE = "score_answers"
 RESENT_TABLE = "resent_payloads"
 RESENT_ANSWERS_TABLE = "resent_answers"
+NATIVE_TABLE = "native_credit"
+FALLBACK_TABLE = "natively_scored_conversions"
+SOUND_TABLE = "soundly_answered_conversions"
 QUARANTINE_TABLE = "quarantined_rows"
 FAILURES_TABLE = "failed_score_requests"
 EXPORT_NAME = "channel_reporting"
@@ -358,3 +362,25 @@ def run_cleaned(inputs: Inputs, store: TableStore, max_sessions: int | None = A.
     report_from_store(store, usable, cost_mode="once")
     final, path = export_report(store)
     return RunResult(final, path, None, store.latest(ATTRIBUTION_TABLE) != before)
+
+
+def run_with_fallback(inputs: Inputs, store: TableStore, max_sessions: int | None = A.DEFAULT_MAX_SESSIONS) -> RunResult:
+    """The whole job with recorded answers as the scorer and the native rule where they fail.
+
+    A conversion keeps its answered credit only if that covers its journey (see
+    ``fallback.sound_conversions``). Failed requests and natively scored conversions are listed.
+    """
+    ensure_tables(store)
+    store.replace(FAILURES_TABLE, RS.failed_requests(inputs.responses), count=False)
+    store.replace(ANSWERS_TABLE, RS.response_records(inputs.responses).select(*A.ATTRIBUTION_COLUMNS), count=False)
+    store.replace(NATIVE_TABLE, A.scored_credit(inputs.sessions, inputs.conversions, max_sessions), count=False)
+    answered, native = store.read(ANSWERS_TABLE), store.read(NATIVE_TABLE)
+    store.replace(SOUND_TABLE, FB.sound_conversions(answered, native), count=False)
+    sound = store.read(SOUND_TABLE)
+    store.replace(FALLBACK_TABLE, native.select("conv_id").distinct().join(sound, "conv_id", "left_anti"), count=False)
+    before = store.latest(ATTRIBUTION_TABLE)
+    store.replace(ATTRIBUTION_TABLE, FB.credit_with_fallback(answered, native, sound))
+    _warn_on_sums(store)
+    report_from_store(store, inputs)
+    final, path = export_report(store)
+    return RunResult(final, path, None, store.latest(ATTRIBUTION_TABLE) != before)
