@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from cases import SESSIONS, frames
 from compare import as_multiset
@@ -81,6 +82,19 @@ def test_idle_visitors_do_not_reach_the_join(spark):
         assert {r.user_id for r in kept.collect()} <= {"u1", "u2", "u3"}
 
 
+def test_sessions_of_a_crowd_are_spread_over_tasks(spark):
+    sessions, conversions = _made_up()
+    s, _, c = frames(spark, sessions=sessions, conversions=conversions)
+    latest = J.latest_conversions(J.prepare_conversions(c))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        kept = J.sessions_before(J.prepare_sessions(s, valid_only=False), latest, 30, FEW, timed=False)
+        tasks = kept.where("user_id = 'u1'").select(F.spark_partition_id()).distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert tasks > 1
+
+
 def test_no_row_of_an_oversized_journey_is_paired(spark, sf_small):
     sessions, conversions = read_table(spark, sf_small, "session_sources"), read_table(spark, sf_small, "conversions")
     parts = S.limited_parts(sessions, S.written(S.sized_conversions(sessions, conversions)), 200)
