@@ -43,3 +43,8 @@ def test_bucketed_running_sums_equal_window(spark, sf_small):
     for quantiles in (2, 7, 64):
         got = A.native_credit(salted, None, window_rows=20, quantiles=quantiles)
         assert as_multiset(got.collect()) == want
+
+
+def test_split_journeys_are_stored_before_all_are_scored(spark, sf_small):
+    split = A.scored_parts(*_inputs(spark, sf_small), max_sessions=None).split
+    assert all("/split-journeys-" in file for file in split.inputFiles()) and split.inputFiles()
