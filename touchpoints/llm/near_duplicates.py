@@ -8,8 +8,9 @@ share signatures; texts with the same words in another order are not.
 
 Texts with a common signature form a group. Each text is compared with the group's
 hub, the text that shares signatures with the most others, and those not connected by
-then with their neighbours when the group is ordered by further signatures. Compared
-texts must have a Jaccard similarity of at least 0.8 in their windows, and an alignment
+then with their neighbours when the group is ordered by further signatures. In groups that
+still hold unconnected texts, all pairs of these are compared whose outlines, counts of
+their windows by hash, do not rule a link out. Compared texts must have a Jaccard similarity of at least 0.8 in their windows, and an alignment
 within a band must find an edit similarity of at least 0.8. Linked texts form classes.
 """
 
@@ -32,6 +33,10 @@ SIGNATURES = 16
 PICKED = 3
 #: In each of these steps through its signatures, a text is compared with its neighbour in every group.
 STEPS = (1, 3, 5, 7)
+#: Counts in a text's outline.
+OUTLINE = 128
+#: Texts of one group whose outlines are compared with as many others at a time.
+BLOCK = 1000
 
 
 def occurrence_labels(rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -128,6 +133,37 @@ def alike(left: pa.Array, right: pa.Array) -> np.ndarray:
     return out
 
 
+def outlines(column: pa.Array) -> np.ndarray:
+    """How many different windows of each text fall into each of OUTLINE buckets."""
+    found, n = runs(column), len(column)
+    hashes, first = windows(found, WINDOW)
+    rows = found.rows[first]
+    order = np.lexsort((hashes, rows))
+    r, h = rows[order], hashes[order]
+    new = np.ones(len(h), bool)
+    new[1:] = (r[1:] != r[:-1]) | (h[1:] != h[:-1])
+    places = r[new].astype(np.int64) * OUTLINE + (h[new] % np.uint64(OUTLINE)).astype(np.int64)
+    return np.bincount(places, minlength=n * OUTLINE).reshape(n, OUTLINE).astype(np.int32)
+
+
+def pairs_within_outlines(key: tuple, members: pa.Table) -> pa.Table:
+    """Pairs of unconnected texts in one block of a group that may reach the similarity.
+
+    Outlines differ by no more than the sets of windows do, so no similar pair is left out.
+    """
+    low, high = (x.as_py() for x in key[2:])
+    ids, part, piece = (members.column(c).to_numpy() for c in ("doc_id", "part", "piece"))
+    counts = np.frombuffer(b"".join(members.column("outline").to_pylist()), np.int32).reshape(-1, OUTLINE)
+    most = (1 - SIMILARITY) / (1 + SIMILARITY) * counts.sum(axis=1) + 1e-6
+    right, out = np.flatnonzero(piece == high), [np.zeros((0, 2), np.int64)]
+    for a in np.flatnonzero(piece == low):
+        b = right[(part[right] != part[a]) & ((ids[right] > ids[a]) | (low != high))]
+        b = b[np.abs(counts[b] - counts[a]).sum(axis=1) <= most[b] + most[a]]
+        out.append(np.stack([np.full(len(b), ids[a]), ids[b]], axis=1))
+    pairs = np.sort(np.concatenate(out), axis=1)
+    return pa.table({"hub": pairs[:, 0], "doc_id": pairs[:, 1]})
+
+
 def _written(df: DataFrame, spark: SparkSession, purpose: str) -> DataFrame:
     path = new_workspace(spark, purpose)
     df.write.parquet(path)
@@ -222,6 +258,25 @@ def _links(spark: SparkSession, texts: DataFrame, distinct: DataFrame) -> DataFr
         found = compared(apart(members.select("doc_id", F.lag("doc_id").over(beside).alias("hub")).filter("hub is not null").distinct()))
         links.append(found)
         parts = joined(parts, found)
+
+    # whatever texts of a group are still apart: every pair that may be similar
+    @F.arrow_udf("binary")
+    def outline(text: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([text], ["text"])
+        return pa.array([row.tobytes() for part in slices(batch, "text") for row in outlines(part.column("text"))], pa.binary())
+
+    known = components(spark, reduce(DataFrame.unionByName, links)).withColumnRenamed("node", "doc_id")
+    placed = groups.join(known, "doc_id", "left").select("first", "key", "doc_id", "size", F.coalesce("label", "doc_id").alias("part"))
+    open_groups = placed.groupBy("first", "key").agg(F.min("part").alias("least"), F.max("part").alias("most")).filter("least <> most")
+    members = _written(placed.join(open_groups.select("first", "key"), ["first", "key"]), spark, "apart")
+    outlined = texts.join(members.select("doc_id").distinct(), "doc_id").select("doc_id", outline("text").alias("outline"))
+    pieces = F.ceil(F.col("size") / BLOCK)
+    members = members.withColumn("piece", F.pmod(F.xxhash64("doc_id"), pieces)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), pieces - 1)))
+    blocks = members.join(outlined, "doc_id").select(
+        "first", "key", F.least("piece", "other").alias("low"), F.greatest("piece", "other").alias("high"), "doc_id", "part", "piece", "outline"
+    )
+    pairs = blocks.groupBy("first", "key", "low", "high").applyInArrow(pairs_within_outlines, "hub long, doc_id long")
+    links.append(compared(_written(pairs.distinct(), spark, "pairs-apart")))
     return reduce(DataFrame.unionByName, links)
 
 
