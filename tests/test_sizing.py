@@ -95,6 +95,17 @@ def test_sessions_of_a_crowd_are_spread_over_tasks(spark):
     assert tasks > 1
 
 
+def test_tasks_sort_few_sessions_however_well_these_compress(spark):
+    sessions = [(f"s{i}", f"u{i % 400}", "2023-09-01", "08:00:00", "A", 1, 1, 0) for i in range(2000)]
+    s, _, c = frames(spark, sessions=sessions, conversions=[(f"c{i}", f"u{i}", "2023-09-02", "08:00:00", 1.0) for i in range(400)])
+    short = J.SkewPolicy(broadcast_rows=0, shuffled_rows_per_task=40)
+    sized = S.sized_conversions(s, c, policy=short)
+    assert {r["_rows"] for r in sized.collect()} == {5}
+    for rows in (sized, J.dealt(s, 2000, ["user_id"], short)):
+        held = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+        assert len(held) > 32 and max(held) < 120
+
+
 def test_no_row_of_an_oversized_journey_is_paired(spark, sf_small):
     sessions, conversions = read_table(spark, sf_small, "session_sources"), read_table(spark, sf_small, "conversions")
     parts = S.limited_parts(sessions, S.written(S.sized_conversions(sessions, conversions)), 200)
