@@ -95,6 +95,14 @@ def test_sessions_of_a_crowd_are_spread_over_tasks(spark):
     assert tasks > 1
 
 
+def test_sessions_of_idle_visitors_are_dropped_before_the_shuffle(spark):
+    sessions = [(f"s{i}", f"u{i % 500}", "2023-09-01", "08:00:00", "A", 1, 1, 0) for i in range(2000)]
+    s, _, c = frames(spark, sessions=[*sessions, ("s", None, "2023-09-01", "08:00:00", "A", 1, 1, 0)], conversions=[(f"c{i}", f"u{i}", "2023-09-02", "08:00:00", 1.0) for i in range(100)])
+    latest = J.latest_conversions(J.prepare_conversions(c))
+    kept = J.sessions_before(J.prepare_sessions(s, valid_only=False), latest, 100, J.SkewPolicy(broadcast_rows=0))
+    assert {r.user_id for r in kept.collect()} == {f"u{i}" for i in range(100)} and kept.count() == 400
+
+
 def test_tasks_sort_few_sessions_however_well_these_compress(spark):
     sessions = [(f"s{i}", f"u{i % 400}", "2023-09-01", "08:00:00", "A", 1, 1, 0) for i in range(2000)]
     s, _, c = frames(spark, sessions=sessions, conversions=[(f"c{i}", f"u{i}", "2023-09-02", "08:00:00", 1.0) for i in range(400)])
